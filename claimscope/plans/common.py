@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from claimscope.operators.ranking import top_k
 
 from claimscope.sources.tables import materialize, new_run_dir, read_table
 
+__all__ = ["Run", "raw_claims", "export_table", "labelled_claims", "top_k"]
+
 RAW_TABLE = "inpatient_claims"
 EXPORT_TABLE = "claims_export"
 LABELLED_TABLE = "synthetic_claims"
@@ -38,14 +41,3 @@ def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LABELLED_TABLE)
-
-
-def top_k(df: DataFrame, k: int, order, columns, rank_name: str = "rank") -> DataFrame:
-    """The first ``k`` rows by ``order`` (a total order), numbered 1..k in ``rank_name``.
-
-    The sort is a distributed top-k (each partition keeps its best ``k``); the
-    numbering window then runs over those ``k`` rows only.
-    """
-    best = df.orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
-    return best.select(F.row_number().over(w).cast("int").alias(rank_name), *columns).orderBy(rank_name)
