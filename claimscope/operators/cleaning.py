@@ -86,9 +86,12 @@ def fill_blank(df: DataFrame, cols: Sequence[str] = UNKNOWN_FILLED_COLUMNS, valu
     return df.withColumns({c: blank_to(c, value) for c in cols})
 
 
-def export_claims(df: DataFrame) -> DataFrame:
-    """Projects the 15 export columns and types amounts, stay and dates."""
-    extra = [c for c in LABEL_COLUMNS if c in df.columns]
+def export_claims(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Projects the 15 export columns and types amounts, stay and dates.
+
+    Labels, when present, and the columns in ``carry`` follow the export columns.
+    """
+    extra = [c for c in LABEL_COLUMNS if c in df.columns] + list(carry)
     cols = []
     for c in EXPORT_COLUMNS:
         if c in NUMERIC_COLUMNS:

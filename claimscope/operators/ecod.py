@@ -24,8 +24,20 @@ from claimscope.operators.stats import broadcast_if_small
 RANGES = 64
 
 
+# Values are ranked after rounding to this many decimals, so that values equal in
+# exact arithmetic but a few ulps apart (such as the z-scores of different
+# two-claim groups) count as ties.
+RANK_DECIMALS = 9
+
+
+def rank_value(c: str):
+    """The value as ranked: rounded half up to RANK_DECIMALS decimals."""
+    scale = float(10**RANK_DECIMALS)
+    return F.floor(F.col(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+
+
 def _long_form(fit: DataFrame, cols: Sequence[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).alias("v")) for i, c in enumerate(cols)])
+    pairs = F.array(*[F.struct(F.lit(i).alias("f"), rank_value(c).alias("v")) for i, c in enumerate(cols)])
     return fit.select(ROW_ID, F.explode(pairs).alias("p")).select(ROW_ID, "p.f", "p.v")
 
 
@@ -45,7 +57,7 @@ def ecod_cells(fit: DataFrame, cols: Sequence[str], n: int, ranges: int = RANGES
     wo = Window.partitionBy("f").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("before", F.coalesce(F.sum("tot").over(wo), F.lit(0))).select("f", "r", "before")
     # Skewness sign per feature: sign of the third central moment over the fit rows.
-    skew = fit.agg(*[F.skewness(c).alias(f"k{i}") for i, c in enumerate(cols)]).first()
+    skew = fit.agg(*[F.skewness(rank_value(c)).alias(f"k{i}") for i, c in enumerate(cols)]).first()
     signs = [0 if skew[i] is None or skew[i] != skew[i] else (1 if skew[i] > 0 else (-1 if skew[i] < 0 else 0)) for i in range(len(cols))]
     sign_col = F.element_at(F.array(*[F.lit(s) for s in signs]), F.col("f") + 1)
     le = F.col("before") + F.col("le_in")
