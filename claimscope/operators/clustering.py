@@ -2,8 +2,8 @@
 
 k-means runs all starts in the same distributed pass: each Lloyd iteration is
 one ``mapInArrow`` job in which every partition assigns its rows to the nearest
-centre of every start and emits per-cluster sums, and a small ``groupBy`` adds
-the partials. Only the k centres of each start reach the driver. Iteration
+centre of every start and emits per-cluster sums, which the driver adds (a
+partition's partial is starts x k rows, whatever its size). Only the k centres of each start reach the driver. Iteration
 stops when no centre moves, so the final centres are the means of their
 members and every row's centre is a nearest one. The start with the lowest
 total squared distance is kept. Starts are seeded k-means++ picks from a
@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.operators.workers import ship_by_value
 from claimscope.operators.model_inputs import FIT, ROW_ID, SCALED
 
 N_CLUSTERS = 8
@@ -104,19 +105,22 @@ def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: in
     sizes = np.zeros((n_starts, k_eff))
     costs = np.zeros(n_starts)
     for _ in range(max_iter):
-        partials = data.mapInArrow(_partial_sums_fn(centres, dims), schema)
-        agg = partials.groupBy("start", "cluster").agg(
-            F.sum("cnt").alias("cnt"), F.sum("cost").alias("cost"), *[F.sum(f"s{d}").alias(f"s{d}") for d in range(dims)]
-        ).collect()
+        # One partial table per partition (starts x k rows); the driver adds them.
+        partials = data.mapInArrow(_partial_sums_fn(centres, dims), schema).toArrow()
+        start = partials.column("start").to_numpy()
+        cluster = partials.column("cluster").to_numpy()
+        cnt = np.zeros((n_starts, k_eff))
+        cost = np.zeros((n_starts, k_eff))
+        sums = np.zeros((n_starts, k_eff, dims))
+        np.add.at(cnt, (start, cluster), partials.column("cnt").to_numpy())
+        np.add.at(cost, (start, cluster), partials.column("cost").to_numpy())
+        for d in range(dims):
+            np.add.at(sums[:, :, d], (start, cluster), partials.column(f"s{d}").to_numpy())
+        sizes = cnt
         new = centres.copy()
-        for r in agg:
-            s, c = r["start"], r["cluster"]
-            sizes[s, c] = r["cnt"]
-            if r["cnt"] > 0:
-                new[s, c] = np.array([r[f"s{d}"] for d in range(dims)]) / r["cnt"]
-        costs = np.zeros(n_starts)
-        for r in agg:
-            costs[r["start"]] += r["cost"]
+        filled = cnt > 0
+        new[filled] = sums[filled] / cnt[filled][:, None]
+        costs = cost.sum(axis=1)
         moved = (np.abs(new - centres) > TOL * (1.0 + np.abs(centres))).any(axis=(1, 2))
         done = ~moved
         centres = new
@@ -171,3 +175,6 @@ def cblof_score_expr(centres: np.ndarray, large: list[int], cols=SCALED) -> Colu
 
 def fit_rows(inputs: DataFrame) -> DataFrame:
     return inputs.where(F.col(FIT)).select(ROW_ID, *SCALED).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+ship_by_value(__name__)

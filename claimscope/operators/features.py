@@ -160,14 +160,42 @@ def add_duplicate_count(df: DataFrame, days: int = DUPLICATE_WINDOW_DAYS) -> Dat
 
 
 def with_claim_features(claims: DataFrame) -> DataFrame:
-    """All input columns plus the seven features; the filled keys read 'Unknown' where NULL."""
-    df = add_drg_zscores(claims)
-    df = df.withColumn("payment_per_los", payment_per_los_expr())
-    df = add_provider_daily_claim_ct(df)
+    """All input columns plus the seven features; the filled keys read 'Unknown' where NULL.
+
+    Every group table is aggregated from the input itself (not from rows that
+    already carry other joins), then the tables are joined to the rows: small
+    ones broadcast after a size check, large ones by a shuffle on their key.
+    """
+    stats = broadcast_if_small(
+        drg_peer_stats(claims).select(DRG, "payment_mean", "payment_sd", "stay_mean", "stay_sd")
+    )
+    daily = provider_daily_counts(claims).withColumnRenamed("claim_ct", "provider_daily_claim_ct")
+    filled = claims.na.fill("Unknown", subset=FILLED_KEYS)
+    pairs = broadcast_if_small(
+        physician_pair_stats(filled).select(AT, OP, F.col("concentration").alias("physician_pair_concentration"))
+    )
+    cells = duplicate_cells(filled).select(
+        PATIENT, DIAGNOSIS, DRG, START, (F.col("window_ct") - 1).alias("patient_dx_drg_dup_ct")
+    )
+    df = claims.join(stats, on=DRG, how="left").withColumns(
+        {
+            "payment_zscore_in_drg": _zscore(PAY, "payment_mean", "payment_sd"),
+            "los_zscore_in_drg": _zscore(STAY, "stay_mean", "stay_sd"),
+            "payment_per_los": payment_per_los_expr(),
+        }
+    ).drop("payment_mean", "payment_sd", "stay_mean", "stay_sd")
+    df = df.join(daily, on=[PROVIDER, START], how="left")
     df = df.na.fill("Unknown", subset=FILLED_KEYS)
-    df = add_physician_features(df)
-    df = add_duplicate_count(df)
-    return df.withColumn("provider_daily_claim_ct", F.col("provider_daily_claim_ct").cast("long"))
+    df = df.join(pairs, on=[AT, OP], how="left").withColumn(
+        "same_at_op_physician", (F.col(AT) == F.col(OP)).cast("int")
+    )
+    df = df.join(cells, on=[PATIENT, DIAGNOSIS, DRG, START], how="left")
+    return df.withColumns(
+        {
+            "provider_daily_claim_ct": F.col("provider_daily_claim_ct").cast("long"),
+            "patient_dx_drg_dup_ct": F.coalesce(F.col("patient_dx_drg_dup_ct"), F.lit(0)).cast("long"),
+        }
+    )
 
 
 def claim_features(claims: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimscope.operators.workers import ship_by_value
 from claimscope.operators.model_inputs import FIT, INPUTS, ROW_ID
 
 N_TREES = 200
@@ -201,3 +202,6 @@ def isolation_forest_raw(inputs: DataFrame, n: int, n_trees: int = N_TREES, max_
     forest = forest_arrays(nodes, n_trees)
     samples.unpersist()
     return score_forest(inputs, forest, psi)
+
+
+ship_by_value(__name__)

@@ -8,8 +8,8 @@ give phi(x) = Lambda^(-1/2) U^T k(landmarks, x). The primal
     min_w,rho  1/2 |w|^2 - rho + 1/(nu n) sum_i max(0, rho - w . phi(x_i))
 
 is then solved with L-BFGS on a softly smoothed hinge. Every function and
-gradient evaluation is one distributed pass (``mapInArrow`` partial sums added
-by a small ``groupBy``); only m + 2 numbers per pass reach the driver.
+gradient evaluation is one distributed pass: each partition returns its
+partial sums (m + 2 numbers) and the driver adds them.
 
 The score is nu n (rho - w . phi(x)): the solver's decision value with the
 dual weights scaled to sum to nu n, higher meaning more anomalous.
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimscope.operators.workers import ship_by_value
 from claimscope.operators.model_inputs import FIT, ROW_ID, SCALED
 
 NU = 0.5
@@ -72,16 +73,15 @@ def _evaluate(data, landmarks, mapping, gamma, params, tau, nu, n, dims):
     parts = data.mapInArrow(
         _objective_fn(landmarks, mapping, gamma, w, rho, tau, dims),
         "loss double, weight double, grad array<double>",
-    )
-    r = mapping.shape[1]
-    row = parts.agg(
-        F.sum("loss").alias("loss"), F.sum("weight").alias("weight"),
-        F.array(*[F.sum(F.col("grad")[i]) for i in range(r)]).alias("grad"),
-    ).first()
+    ).collect()
+    # One partial row per partition: the driver adds at most (partitions x (r + 2)) numbers.
+    loss = sum(p["loss"] for p in parts)
+    weight = sum(p["weight"] for p in parts)
+    grad = np.sum([np.asarray(p["grad"], dtype=float) for p in parts], axis=0)
     c = 1.0 / (nu * n)
-    f = 0.5 * float(w @ w) - rho + c * row["loss"]
-    g_w = w - c * np.asarray(row["grad"], dtype=float)
-    g_rho = -1.0 + c * row["weight"]
+    f = 0.5 * float(w @ w) - rho + c * loss
+    g_w = w - c * grad
+    g_rho = -1.0 + c * weight
     return f, np.append(g_w, g_rho)
 
 
@@ -168,3 +168,6 @@ def score_ocsvm(inputs: DataFrame, model, n: int, nu: float = NU, cols=SCALED, o
             yield pdf
 
     return inputs.mapInPandas(score, schema)
+
+
+ship_by_value(__name__)
