@@ -50,7 +50,7 @@ def order_statistics(
     *,
     accuracy: int = 10_000,
     collect_limit: int = 50_000,
-    max_rounds: int = 12,
+    max_rounds: int = 64,
 ) -> dict[int, float]:
     """The values at the given 0-based ranks of the sorted non-null column ``col``.
 
@@ -76,7 +76,7 @@ def order_statistics(
         counts = vals.agg(*aggs).first()
         below = {k: counts[2 * i] for i, k in enumerate(keys)}
         upto = {k: counts[2 * i + 1] for i, k in enumerate(keys)}
-        small_keys, big = set(), []
+        small_keys, big, peel = set(), [], []
         for r in pending:
             k = bracket[r]
             if not (below[k] <= r < upto[k]):
@@ -87,10 +87,10 @@ def order_statistics(
             safe[r] = k
             if k[0] is not None and k[0] == k[1]:
                 out[r] = k[0]
-            elif upto[k] - below[k] <= collect_limit or stalled.get(r) == k:
-                # Few rows left, or narrowing stopped because a few values repeat
-                # many times: bring the bracket's distinct values with their counts.
+            elif upto[k] - below[k] <= collect_limit:
                 small_keys.add(k)
+            elif stalled.get(r) == k:
+                peel.append(r)
             else:
                 big.append(r)
         if small_keys:
@@ -98,9 +98,8 @@ def order_statistics(
             for lo, hi in small_keys:
                 c = _in_bracket(v, lo, hi)
                 cond = c if cond is None else (cond | c)
-            distinct = vals.where(cond).groupBy(col).count().limit(collect_limit + 1).collect()
-            if len(distinct) > collect_limit:
-                raise RuntimeError("too many distinct values left inside a quantile bracket")
+            # Each bracket holds at most collect_limit rows, so this is bounded.
+            distinct = vals.where(cond).groupBy(col).count().collect()
             cells = sorted((row[0], row[1]) for row in distinct)
             for r in pending:
                 k = bracket[r]
@@ -115,6 +114,27 @@ def order_statistics(
                     if seen > r:
                         out[r] = value
                         break
+        if peel:
+            # Narrowing stalled because the bracket's end values repeat many times:
+            # settle the rank on an end value, or step inside past both ends.
+            aggs = []
+            for r in peel:
+                lo, hi = bracket[r]
+                aggs += [
+                    F.count_if(v == F.lit(lo)), F.count_if(v == F.lit(hi)),
+                    F.min(F.when(v > F.lit(lo), v)), F.max(F.when(v < F.lit(hi), v)),
+                ]
+            got = vals.agg(*aggs).first()
+            for i, r in enumerate(peel):
+                k = bracket[r]
+                at_lo, at_hi, inner_lo, inner_hi = got[4 * i: 4 * i + 4]
+                stalled.pop(r, None)
+                if below[k] + at_lo > r:
+                    out[r] = k[0]
+                elif upto[k] - at_hi <= r:
+                    out[r] = k[1]
+                else:
+                    bracket[r] = (float(inner_lo), float(inner_hi))
         if big:
             aggs, slots = [], []
             for r in big:
