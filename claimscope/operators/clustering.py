@@ -49,24 +49,35 @@ def _kmeanspp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
     return np.asarray(centres, dtype=float)
 
 
-def _partial_sums_fn(centres: np.ndarray, dims: int):
-    """The per-partition step: nearest centre per start, then sums, counts and costs."""
+def _partial_sums_fn(centres: np.ndarray, dims: int, active: np.ndarray):
+    """The per-partition step: nearest centre per start, then sums, counts and costs.
+
+    Distances to every centre of every active start come from one matrix
+    product; per-cluster sums from a one-hot product.
+    """
     starts, k, _ = centres.shape
+    live = np.flatnonzero(active)
+    flat = centres[live].reshape(len(live) * k, dims)
+    c2 = (flat * flat).sum(axis=1)
 
     def step(batches):
         sums = np.zeros((starts, k, dims))
         counts = np.zeros((starts, k))
         cost = np.zeros((starts, k))
+        eye = np.eye(k)
         for batch in batches:
             x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(dims)]).astype(float)
-            if len(x) == 0:
+            if len(x) == 0 or len(live) == 0:
                 continue
-            for s in range(starts):
-                d2 = ((x[:, None, :] - centres[s][None, :, :]) ** 2).sum(axis=2)
-                a = d2.argmin(axis=1)
-                np.add.at(sums[s], a, x)
-                np.add.at(counts[s], a, 1.0)
-                np.add.at(cost[s], a, d2[np.arange(len(x)), a])
+            d2 = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ flat.T) + c2[None, :]
+            d2 = np.maximum(d2, 0.0).reshape(len(x), len(live), k)
+            nearest = d2.argmin(axis=2)
+            best = np.take_along_axis(d2, nearest[:, :, None], axis=2)[:, :, 0]
+            for j, s in enumerate(live):
+                onehot = eye[nearest[:, j]]
+                sums[s] += onehot.T @ x
+                counts[s] += onehot.sum(axis=0)
+                cost[s] += onehot.T @ best[:, j]
         start_ids = np.repeat(np.arange(starts), k)
         cluster_ids = np.tile(np.arange(k), starts)
         cols = {
@@ -106,7 +117,8 @@ def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: in
     costs = np.zeros(n_starts)
     for _ in range(max_iter):
         # One partial table per partition (starts x k rows); the driver adds them.
-        partials = data.mapInArrow(_partial_sums_fn(centres, dims), schema).toArrow()
+        active = ~done
+        partials = data.mapInArrow(_partial_sums_fn(centres, dims, active), schema).toArrow()
         start = partials.column("start").to_numpy()
         cluster = partials.column("cluster").to_numpy()
         cnt = np.zeros((n_starts, k_eff))
@@ -116,13 +128,13 @@ def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: in
         np.add.at(cost, (start, cluster), partials.column("cost").to_numpy())
         for d in range(dims):
             np.add.at(sums[:, :, d], (start, cluster), partials.column(f"s{d}").to_numpy())
-        sizes = cnt
         new = centres.copy()
-        filled = cnt > 0
+        filled = (cnt > 0) & active[:, None]
         new[filled] = sums[filled] / cnt[filled][:, None]
-        costs = cost.sum(axis=1)
+        sizes[active] = cnt[active]
+        costs[active] = cost[active].sum(axis=1)
         moved = (np.abs(new - centres) > TOL * (1.0 + np.abs(centres))).any(axis=(1, 2))
-        done = ~moved
+        done = done | ~moved
         centres = new
         if done.all():
             break
