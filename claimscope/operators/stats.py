@@ -21,13 +21,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+_PERSISTED: list[DataFrame] = []
+
+
+def release_persisted() -> None:
+    """Unpersists the tables cached for size checks; called once a stage is written."""
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
+
+
 def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Persists ``small``, counts it, and marks it for broadcast when the count is within bound.
 
     Beyond the bound the caller's join stays a shuffle join (with AQE splitting
-    skewed partitions).
+    skewed partitions). The cached copy is released when the next stage is written.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(small)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.operators.ranking import top_k
+from claimscope.operators.stats import release_persisted
 
 from claimscope.sources.tables import materialize, new_run_dir, read_table
 
@@ -27,8 +28,13 @@ class Run:
         return f"{self.folder}/{stage}"
 
     def write(self, df: DataFrame, stage: str, partitions: int | None = None) -> DataFrame:
-        """Writes a stage as Parquet and returns it read back from the files."""
-        return materialize(df, self.path(stage), partitions)
+        """Writes a stage as Parquet and returns it read back from the files.
+
+        Tables cached along the way are released: later stages read the files.
+        """
+        out = materialize(df, self.path(stage), partitions)
+        release_persisted()
+        return out
 
 
 def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:

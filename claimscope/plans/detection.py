@@ -134,6 +134,17 @@ def score_claims(features: DataFrame, run: Run) -> DataFrame:
 SCORE_COLUMNS = [c for m in MODELS for c in (f"{m}_score", f"{m}_is_fraud")]
 
 
+def score_feature_table(spark: SparkSession, features_path: str, out_dir: str) -> DataFrame:
+    """Scores a written feature table, keeping every stage in ``out_dir``.
+
+    Run again with the same ``out_dir`` after a stop, it resumes: finished
+    stages (the model-input table, each detector's scores) are read back, not
+    recomputed.
+    """
+    run = Run(spark, "score_feature_table", folder=out_dir)
+    return score_claims(spark.read.parquet(features_path), run)
+
+
 def labelled_scored(spark: SparkSession, data_dir: str, job: str) -> tuple[Run, DataFrame]:
     run = Run(spark, job)
     feats = labelled_features(spark, data_dir, run)

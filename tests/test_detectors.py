@@ -169,3 +169,16 @@ def test_ocsvm_ranking_matches_exact_solution(spark):
     corr = np.corrcoef(rank(ours), rank(exact))[0, 1]
     assert corr > 0.9
     assert set(np.argsort(-ours)[:4]) == set(range(300, 304))
+
+
+def test_scoring_resumes_from_written_stages(spark, sf0001, tmp_path):
+    from claimscope.operators.features import claim_features
+    from claimscope.plans.detection import score_feature_table
+    from claimscope.sources.tables import read_table
+
+    feats = str(tmp_path / "features")
+    claim_features(read_table(spark, sf0001, "synthetic_claims")).write.parquet(feats)
+    out = str(tmp_path / "scored")
+    first = {r["CLM_ID"]: r["model_agreement_count"] for r in score_feature_table(spark, feats, out).collect()}
+    again = {r["CLM_ID"]: r["model_agreement_count"] for r in score_feature_table(spark, feats, out).collect()}
+    assert first == again and len(first) > 0
