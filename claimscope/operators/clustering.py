@@ -7,7 +7,7 @@ partition's partial is starts x k rows, whatever its size). Only the k centres o
 stops when no centre moves, so the final centres are the means of their
 members and every row's centre is a nearest one. The start with the lowest
 total squared distance is kept. Starts are seeded k-means++ picks from a
-bounded sample of the fit rows.
+bounded sample of the fit rows, first run to convergence on that sample.
 
 CBLOF sorts the clusters by size, finds the boundary between large and small
 clusters (alpha 0.9, beta 5) and scores each row by its distance to the nearest
@@ -49,6 +49,22 @@ def _kmeanspp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
     return np.asarray(centres, dtype=float)
 
 
+def _lloyd_local(points: np.ndarray, centres: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Lloyd's iterations on the start sample, so the distributed passes begin near a fixed point."""
+    for _ in range(max_iter):
+        d2 = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        labels = d2.argmin(axis=1)
+        new = centres.copy()
+        for c in range(len(centres)):
+            members = points[labels == c]
+            if len(members):
+                new[c] = members.mean(axis=0)
+        if np.allclose(new, centres, rtol=0, atol=1e-12):
+            break
+        centres = new
+    return centres
+
+
 def _partial_sums_fn(centres: np.ndarray, dims: int, active: np.ndarray):
     """The per-partition step: nearest centre per start, then sums, counts and costs.
 
@@ -110,7 +126,10 @@ def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: in
         sample = np.asarray(data.limit(INIT_SAMPLE_ROWS).collect(), dtype=float)
     distinct = np.unique(sample, axis=0)
     k_eff = min(k, len(distinct))
-    centres = np.stack([_kmeanspp(distinct, k_eff, np.random.default_rng([seed, s])) for s in range(n_starts)])
+    centres = np.stack([
+        _lloyd_local(sample, _kmeanspp(distinct, k_eff, np.random.default_rng([seed, s])))
+        for s in range(n_starts)
+    ])
     schema = "start int, cluster int, cnt double, cost double, " + ", ".join(f"s{d} double" for d in range(dims))
     done = np.zeros(n_starts, dtype=bool)
     sizes = np.zeros((n_starts, k_eff))

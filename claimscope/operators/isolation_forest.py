@@ -8,7 +8,8 @@
    ``psi`` rows: a random non-constant feature, a uniform split point in the
    node's range, down to depth ceil(log2 psi).
 3. Scoring: the forest (at most T (2 psi - 1) nodes, independent of n) is
-   broadcast and every partition walks all trees at once with NumPy.
+   broadcast and every Arrow batch walks all trees at once with NumPy; the
+   score is appended to the batch without converting the other columns.
 
 A row's path length in a tree is the leaf depth plus c(leaf size); the raw
 score is 2^(-mean path / c(psi)).
@@ -20,6 +21,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,20 +180,21 @@ def mean_path_length(x: np.ndarray, forest) -> np.ndarray:
 def score_forest(inputs: DataFrame, forest, psi: int, out_col: str = "_iforest_raw") -> DataFrame:
     """Appends the raw score 2^(-mean path / c(psi)) to every fit row (NULL elsewhere)."""
     norm = average_path_length(psi)
-    cols = list(INPUTS)
+    names = inputs.columns
+    x_at = [names.index(c) for c in INPUTS]
+    fit_at = names.index(FIT)
     schema = T.StructType(inputs.schema.fields + [T.StructField(out_col, T.DoubleType(), True)])
 
     def score(batches):
-        for pdf in batches:
-            out = np.full(len(pdf), np.nan)
-            fit = pdf[FIT].fillna(False).to_numpy(dtype=bool)
+        for batch in batches:
+            fit = batch.column(fit_at).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
+            out = np.zeros(batch.num_rows)
             if fit.any():
-                x = pdf.loc[fit, cols].to_numpy(dtype=float)
+                x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in x_at]).astype(float)[fit]
                 out[fit] = np.power(2.0, -mean_path_length(x, forest) / norm)
-            pdf[out_col] = pd.Series(out, index=pdf.index).where(fit, None)
-            yield pdf
+            yield batch.append_column(out_col, pa.array(out, mask=~fit))
 
-    return inputs.mapInPandas(score, schema)
+    return inputs.mapInArrow(score, schema)
 
 
 def isolation_forest_raw(inputs: DataFrame, n: int, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:

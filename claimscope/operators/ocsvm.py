@@ -155,19 +155,20 @@ def score_ocsvm(inputs: DataFrame, model, n: int, nu: float = NU, cols=SCALED, o
     lm, mapping, w, rho, gamma = model
     scale = nu * n
     schema = T.StructType(inputs.schema.fields + [T.StructField(out_col, T.DoubleType(), True)])
-    cols = list(cols)
+    names = inputs.columns
+    x_at = [names.index(c) for c in cols]
+    fit_at = names.index(FIT)
 
     def score(batches):
-        for pdf in batches:
-            out = np.full(len(pdf), np.nan)
-            fitm = pdf[FIT].fillna(False).to_numpy(dtype=bool)
+        for batch in batches:
+            fitm = batch.column(fit_at).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
+            out = np.zeros(batch.num_rows)
             if fitm.any():
-                x = pdf.loc[fitm, cols].to_numpy(dtype=float)
+                x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in x_at]).astype(float)[fitm]
                 out[fitm] = scale * (rho - (rbf(x, lm, gamma) @ mapping) @ w)
-            pdf[out_col] = out
-            yield pdf
+            yield batch.append_column(out_col, pa.array(out, mask=~fitm))
 
-    return inputs.mapInPandas(score, schema)
+    return inputs.mapInArrow(score, schema)
 
 
 ship_by_value(__name__)
