@@ -557,6 +557,30 @@ SELECT point, p.x, n * ((hi - lo) / 25) * (1.0 / n) * sum(exp(-pow((p.x - s.x) /
 FROM p CROSS JOIN s GROUP BY point, p.x, lo, hi, h, n ORDER BY point"""
 
 
+RAW_DUPLICATE_BILLING_CANDIDATES = f"""
+WITH {CLEAN_CLAIMS_CTE},{FEATURE_STEPS}
+SELECT CLM_ID, DESYNPUF_ID, ICD9_DGNS_CD_1, CLM_DRG_CD, CLM_FROM_DT, patient_dx_drg_dup_ct
+FROM features WHERE patient_dx_drg_dup_ct >= 1"""
+
+RAW_TOP_PAYMENT_OUTLIERS_IN_DRG = f"""
+WITH {CLEAN_CLAIMS_CTE},{FEATURE_STEPS}
+SELECT CAST(row_number() OVER (ORDER BY payment_zscore_in_drg DESC, CLM_ID NULLS FIRST, DESYNPUF_ID NULLS FIRST, CLM_PMT_AMT) AS INTEGER) AS rank,
+  CLM_ID, DESYNPUF_ID, PRVDR_NUM, CLM_DRG_CD, CLM_PMT_AMT, payment_zscore_in_drg
+FROM features ORDER BY payment_zscore_in_drg DESC, CLM_ID NULLS FIRST, DESYNPUF_ID NULLS FIRST, CLM_PMT_AMT LIMIT 20"""
+
+RAW_EXCLUSIVE_PHYSICIAN_PAIRS = f"""
+WITH {CLEAN_CLAIMS_CTE},
+filled AS (SELECT CLM_ID, COALESCE(AT_PHYSN_NPI, 'Unknown') AS AT_PHYSN_NPI, COALESCE(OP_PHYSN_NPI, 'Unknown') AS OP_PHYSN_NPI FROM claims),
+pairs AS (SELECT AT_PHYSN_NPI, OP_PHYSN_NPI, count(CLM_ID) AS pair_ct FROM filled GROUP BY 1, 2),
+att AS (SELECT AT_PHYSN_NPI, sum(pair_ct) AS attending_ct FROM pairs GROUP BY 1),
+opr AS (SELECT OP_PHYSN_NPI, sum(pair_ct) AS operating_ct FROM pairs GROUP BY 1)
+SELECT p.AT_PHYSN_NPI, p.OP_PHYSN_NPI, CAST(pair_ct AS BIGINT) AS pair_ct, CAST(attending_ct AS BIGINT) AS attending_ct,
+  CAST(operating_ct AS BIGINT) AS operating_ct
+FROM pairs p JOIN att USING (AT_PHYSN_NPI) JOIN opr USING (OP_PHYSN_NPI)
+WHERE p.AT_PHYSN_NPI <> p.OP_PHYSN_NPI AND p.AT_PHYSN_NPI <> 'Unknown' AND p.OP_PHYSN_NPI <> 'Unknown'
+  AND pair_ct > 0 AND pair_ct = least(attending_ct, operating_ct)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL, for every job whose result is fixed by its inputs."""
     return {
@@ -571,6 +595,9 @@ def reference_sql() -> dict[str, str]:
         "raw_claim_features": RAW_CLAIM_FEATURES,
         "payment_outliers_assigned_drg": PAYMENT_OUTLIERS_ASSIGNED_DRG,
         "raw_association_rules": RAW_ASSOCIATION_RULES,
+        "raw_duplicate_billing_candidates": RAW_DUPLICATE_BILLING_CANDIDATES,
+        "raw_top_payment_outliers_in_drg": RAW_TOP_PAYMENT_OUTLIERS_IN_DRG,
+        "raw_exclusive_physician_pairs": RAW_EXCLUSIVE_PHYSICIAN_PAIRS,
         "export_typed_claims": EXPORT_TYPED_CLAIMS,
         "export_claim_features": EXPORT_CLAIM_FEATURES,
         "export_association_rules": EXPORT_ASSOCIATION_RULES,

@@ -126,3 +126,34 @@ def payment_outliers_assigned_drg(spark: SparkSession, data_dir: str) -> DataFra
     return feats.where(
         (F.col("payment_zscore_in_drg") >= 3) & ~F.col("CLM_DRG_CD").isin("000", "Unknown")
     ).select("CLM_ID", "DESYNPUF_ID", "PRVDR_NUM", "CLM_DRG_CD", "CLM_PMT_AMT", "payment_zscore_in_drg")
+
+
+def raw_duplicate_billing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned raw claim rows with another row of the same patient, diagnosis and DRG within five days."""
+    run, clean = cleaned(spark, data_dir, "raw_duplicate_billing_candidates")
+    return run.write(features.duplicate_billing_candidates(clean), "candidates")
+
+
+def raw_top_payment_outliers_in_drg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty cleaned raw claim rows paid most above their DRG peers (ties by claim id)."""
+    from claimscope.operators.ranking import top_k
+
+    _, feats = raw_features(spark, data_dir, "raw_top_payment_outliers_in_drg")
+    return top_k(
+        feats, 20,
+        [F.desc("payment_zscore_in_drg"), F.asc_nulls_first("CLM_ID"), F.asc_nulls_first("DESYNPUF_ID"), F.asc("CLM_PMT_AMT")],
+        ["CLM_ID", "DESYNPUF_ID", "PRVDR_NUM", "CLM_DRG_CD", "CLM_PMT_AMT", "payment_zscore_in_drg"],
+    )
+
+
+def raw_exclusive_physician_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attending-operating pairs in the cleaned raw claims that hold all of one physician's volume in that role."""
+    run, clean = cleaned(spark, data_dir, "raw_exclusive_physician_pairs")
+    filled = clean.na.fill("Unknown", subset=[features.AT, features.OP])
+    pairs = run.write(features.physician_pair_stats(filled), "physician_pairs")
+    return pairs.where(
+        (F.col("concentration") == 1.0)
+        & (F.col(features.AT) != F.col(features.OP))
+        & (F.col(features.AT) != "Unknown")
+        & (F.col(features.OP) != "Unknown")
+    ).select(features.AT, features.OP, "pair_ct", "attending_ct", "operating_ct")

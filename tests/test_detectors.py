@@ -9,7 +9,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from claimscope.operators import clustering, ecod, isolation_forest, ocsvm
 from claimscope.operators.model_inputs import FIT, INPUTS, ROW_ID, SCALED
