@@ -6,8 +6,13 @@ each typed row to an event log (Spark's exactly-once file sink) with two
 marks: whether the row survives the physician rule, and whether it carries a
 negative amount. The clean table is the kept rows whose claim id has no
 negative row anywhere in the log, a null-safe anti join against the small set
-of negative ids, so late arrivals count exactly as in the batch job. The daily
-counts and duplicate alerts are read from the same log.
+of negative ids, so late arrivals count exactly as in the batch job. Duplicate
+alerts are read from a log of arriving claims in the same way.
+
+Billing-velocity counts are maintained incrementally: a stateful operator
+keyed by claim id emits +1 per counted row and, when a negative row arrives,
+-1 for every row the claim had counted; the counts are the sums of those
+changes.
 
 The quality profile is a plain running aggregate: Spark keeps the totals in
 the query's state store and every micro-batch writes the current row to its
@@ -25,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimscope.functions import parse_number
 from claimscope.operators import features, quality
 from claimscope.operators.cleaning import all_physicians_blank, export_claims, fill_blank, keep_claim_columns
+from claimscope.operators.workers import ship_by_value
 from claimscope.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, RAW_SCHEMA
 
 NEGATIVE = "_negative"
@@ -76,10 +82,80 @@ def clean_claims_table(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def provider_daily_counts_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current claims per provider per start day over the clean claims."""
+    """Current claims per provider per start day, computed from the cleaning event log."""
     return features.provider_daily_counts(clean_claims_table(spark, log_path))
 
 
+DELTA_SCHEMA = "PRVDR_NUM string, CLM_FROM_DT date, d_rows long, d_claims long"
+CLAIM_STATE_SCHEMA = "negative boolean, providers array<string>, days array<date>"
+
+
+def _daily_deltas(key, batches, state):
+    """Per claim id: +1 for each kept row with a provider and day, until a negative row arrives.
+
+    The claim's state remembers the (provider, day) of every row it has
+    counted; when a negative row arrives, however late, those rows are taken
+    back (-1) and the claim counts nothing more.
+    """
+    import pandas as pd
+
+    negative, providers, days = False, [], []
+    if state.exists:
+        negative, providers, days = state.get
+        providers, days = list(providers), list(days)
+    plus, minus = [], []
+    for pdf in batches:
+        if negative:
+            continue
+        if pdf[NEGATIVE].any():
+            minus = list(zip(providers, days))
+            negative, providers, days, plus = True, [], [], []
+            continue
+        for kept, p, d in zip(pdf[KEPT].tolist(), pdf["PRVDR_NUM"].tolist(), pdf["CLM_FROM_DT"].tolist()):
+            if kept and p is not None and d is not None and d == d:
+                plus.append((p, d))
+                providers.append(p)
+                days.append(d)
+    state.update((negative, providers, days))
+    if not plus and not minus:
+        return
+    counted = 1 if key[0] is not None else 0
+    rows = [(p, d, 1, counted) for p, d in plus] + [(p, d, -1, -counted) for p, d in minus]
+    yield pd.DataFrame(rows, columns=["PRVDR_NUM", "CLM_FROM_DT", "d_rows", "d_claims"])
+
+
+def start_provider_daily_counts(raw_stream: DataFrame, delta_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintains billing-velocity counts incrementally as raw claims arrive.
+
+    Raw rows are cleaned row by row and grouped by claim id in a stateful
+    operator that emits count changes per (provider, day); the changes are
+    appended to a Parquet log exactly once. Late rows count in their own start
+    day, and no day is closed early.
+    """
+    events = cleaning_events(raw_stream).select("CLM_ID", "PRVDR_NUM", "CLM_FROM_DT", NEGATIVE, KEPT)
+    # Only negative rows and rows that can be counted reach the stateful step.
+    events = events.where(
+        F.col(NEGATIVE) | (F.col(KEPT) & F.col("PRVDR_NUM").isNotNull() & F.col("CLM_FROM_DT").isNotNull())
+    )
+    deltas = events.groupBy("CLM_ID").applyInPandasWithState(
+        _daily_deltas, DELTA_SCHEMA, CLAIM_STATE_SCHEMA, "append", "NoTimeout"
+    )
+    writer = deltas.writeStream.format("parquet").option("path", delta_path).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def provider_daily_counts_from_deltas(spark: SparkSession, delta_path: str) -> DataFrame:
+    """The current counts: count changes added per (provider, day); days left with no rows drop out."""
+    deltas = spark.read.parquet(delta_path)
+    return (
+        deltas.groupBy("PRVDR_NUM", "CLM_FROM_DT")
+        .agg(F.sum("d_rows").alias("rows"), F.sum("d_claims").alias("claim_ct"))
+        .where(F.col("rows") > 0)
+        .select("PRVDR_NUM", "CLM_FROM_DT", F.col("claim_ct").cast("long").alias("claim_ct"))
+    )
+
+
 def start_claim_log(claims_stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Appends the duplicate-billing keys of arriving claims to a log (exactly once, resumable)."""
     keyed = claims_stream.select("CLM_ID", *DUP_KEYS, "CLM_FROM_DT")
@@ -128,3 +204,6 @@ def latest_profile(spark: SparkSession, out_root: str) -> DataFrame:
     if best is None:
         return spark.createDataFrame([], ", ".join(f"{c} bigint" for c in quality.PROFILE_COLUMNS))
     return spark.read.parquet(best).select(*quality.PROFILE_COLUMNS)
+
+
+ship_by_value(__name__)
