@@ -59,7 +59,7 @@ def order_statistics(
     n: int,
     *,
     accuracy: int = 10_000,
-    collect_limit: int = 50_000,
+    collect_limit: int = 200_000,
     max_rounds: int = 64,
 ) -> dict[int, float]:
     """The values at the given 0-based ranks of the sorted non-null column ``col``.
@@ -79,13 +79,18 @@ def order_statistics(
         if not pending:
             break
         keys = sorted({bracket[r] for r in pending}, key=repr)
-        aggs = []
-        for lo, hi in keys:
-            aggs.append(F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0))
-            aggs.append(F.count_if(v <= F.lit(hi)) if hi is not None else F.lit(n))
-        counts = vals.agg(*aggs).first()
-        below = {k: counts[2 * i] for i, k in enumerate(keys)}
-        upto = {k: counts[2 * i + 1] for i, k in enumerate(keys)}
+        below, upto = {}, {}
+        bounded = [k for k in keys if k != (None, None)]
+        if (None, None) in keys:
+            below[(None, None)], upto[(None, None)] = 0, n
+        if bounded:
+            aggs = []
+            for lo, hi in bounded:
+                aggs.append(F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0))
+                aggs.append(F.count_if(v <= F.lit(hi)) if hi is not None else F.lit(n))
+            counts = vals.agg(*aggs).first()
+            for i, k in enumerate(bounded):
+                below[k], upto[k] = counts[2 * i], counts[2 * i + 1]
         small_keys, big, peel = set(), [], []
         for r in pending:
             k = bracket[r]
@@ -174,7 +179,7 @@ def exact_percentiles(
     ps: Sequence[float],
     *,
     accuracy: int = 10_000,
-    collect_limit: int = 50_000,
+    collect_limit: int = 200_000,
 ) -> tuple[int, list[float | None]]:
     """Exact percentiles of the non-null values of ``col``, linearly interpolated.
 
