@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.operators.model_inputs import FIT, INPUTS, ROW_ID
-from claimscope.operators.stats import broadcast_if_small
+from claimscope.operators.stats import lookup_join
 
 RANGES = 64
 
@@ -65,18 +65,20 @@ def ecod_cells(fit: DataFrame, cols: Sequence[str], n: int, ranges: int = RANGES
     left = -F.log(le / F.lit(float(n)))
     right = -F.log(ge / F.lit(float(n)))
     g = F.when(sign_col == 0, left + right).otherwise(F.greatest(left, right))
-    return cells.join(F.broadcast(offsets), ["f", "r"]).select("f", "v", g.alias("g"))
+    return cells.join(F.broadcast(offsets), ["f", "r"]).select("f", "v", "cnt", g.alias("g"))
 
 
 def ecod_scores(inputs: DataFrame, n: int, cols: Sequence[str] = INPUTS) -> DataFrame:
     """(``_row_id``, ``ecod_score``) for the fit rows of ``inputs``.
 
     Each row's seven contributions are looked up by (feature, value) and added
-    in feature order, so equal rows always get bit-identical scores.
+    in feature order, so equal rows always get bit-identical scores. The lookup
+    broadcasts hot values (a binary feature's two values each hold a large share
+    of the rows) and shuffles the rest.
     """
     fit = inputs.where(F.col(FIT)).select(ROW_ID, *cols)
     cells = ecod_cells(fit, cols, n)
-    looked = _long_form(fit, cols).join(broadcast_if_small(cells), ["f", "v"])
+    looked = lookup_join(_long_form(fit, cols), cells, ["f", "v"], "cnt", n * len(cols))
     per_row = looked.groupBy(ROW_ID).agg(
         *[F.sum(F.when(F.col("f") == i, F.col("g"))).alias(f"g{i}") for i in range(len(cols))]
     )

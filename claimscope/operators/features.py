@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.operators.stats import broadcast_if_small
+from claimscope.operators.stats import broadcast_if_small, lookup_join
 from claimscope.schema import FEATURE_COLUMNS, FEATURE_ID_COLUMNS, LABEL_COLUMNS
 
 PAY, STAY, DRG = "CLM_PMT_AMT", "CLM_UTLZTN_DAY_CNT", "CLM_DRG_CD"
@@ -164,18 +164,20 @@ def with_claim_features(claims: DataFrame) -> DataFrame:
 
     Every group table is aggregated from the input itself (not from rows that
     already carry other joins), then the tables are joined to the rows: small
-    ones broadcast after a size check, large ones by a shuffle on their key.
+    ones broadcast after a size check, large ones by a shuffle on their key
+    with their hot keys (a provider-day or physician pair holding a large share
+    of the rows) broadcast instead.
     """
     stats = broadcast_if_small(
         drg_peer_stats(claims).select(DRG, "payment_mean", "payment_sd", "stay_mean", "stay_sd")
     )
     daily = provider_daily_counts(claims).withColumnRenamed("claim_ct", "provider_daily_claim_ct")
     filled = claims.na.fill("Unknown", subset=FILLED_KEYS)
-    pairs = broadcast_if_small(
-        physician_pair_stats(filled).select(AT, OP, F.col("concentration").alias("physician_pair_concentration"))
+    pairs = physician_pair_stats(filled).select(
+        AT, OP, F.col("concentration").alias("physician_pair_concentration"), F.col("pair_ct").alias("_w")
     )
     cells = duplicate_cells(filled).select(
-        PATIENT, DIAGNOSIS, DRG, START, (F.col("window_ct") - 1).alias("patient_dx_drg_dup_ct")
+        PATIENT, DIAGNOSIS, DRG, START, (F.col("window_ct") - 1).alias("patient_dx_drg_dup_ct"), F.col("day_ct").alias("_w")
     )
     df = claims.join(stats, on=DRG, how="left").withColumns(
         {
@@ -184,12 +186,13 @@ def with_claim_features(claims: DataFrame) -> DataFrame:
             "payment_per_los": payment_per_los_expr(),
         }
     ).drop("payment_mean", "payment_sd", "stay_mean", "stay_sd")
-    df = df.join(daily, on=[PROVIDER, START], how="left")
+    total = claims.count()
+    df = lookup_join(df, daily.withColumn("_w", F.col("provider_daily_claim_ct")), [PROVIDER, START], "_w", total).drop("_w")
     df = df.na.fill("Unknown", subset=FILLED_KEYS)
-    df = df.join(pairs, on=[AT, OP], how="left").withColumn(
+    df = lookup_join(df, pairs, [AT, OP], "_w", total).drop("_w").withColumn(
         "same_at_op_physician", (F.col(AT) == F.col(OP)).cast("int")
     )
-    df = df.join(cells, on=[PATIENT, DIAGNOSIS, DRG, START], how="left")
+    df = lookup_join(df, cells, [PATIENT, DIAGNOSIS, DRG, START], "_w", total).drop("_w")
     return df.withColumns(
         {
             "provider_daily_claim_ct": F.col("provider_daily_claim_ct").cast("long"),

@@ -43,6 +43,40 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return small
 
 
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    total: int,
+    *,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_share: float = 0.001,
+) -> DataFrame:
+    """Left-joins ``rows`` to ``table`` (one row per key), safe against hot keys.
+
+    ``weight`` in ``table`` is how many of the ``total`` rows carry the key. A
+    table within ``max_broadcast_rows`` is broadcast. A larger one is split: its
+    hot keys (weight at least ``hot_share`` of the rows, so at most
+    ``1 / hot_share`` of them) are broadcast to the rows that carry them, and
+    only the remaining rows go through a shuffle join, so no task receives a
+    hot key's rows all at once.
+    """
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(table)
+    if table.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    is_hot = F.col(weight) >= F.lit(hot_share * total)
+    hot = table.where(is_hot)
+    marks = hot.select(*keys).withColumn("_hot_key", F.lit(True))
+    tagged = rows.join(F.broadcast(marks), list(keys), "left")
+    hot_rows = tagged.where(F.col("_hot_key")).drop("_hot_key").join(F.broadcast(hot), list(keys), "left")
+    cold_rows = tagged.where(F.col("_hot_key").isNull()).drop("_hot_key").join(
+        table.where(~is_hot), list(keys), "left"
+    )
+    return hot_rows.unionByName(cold_rows)
+
+
 def _in_bracket(v: Column, lo: float | None, hi: float | None) -> Column:
     cond = F.lit(True)
     if lo is not None:

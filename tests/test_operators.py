@@ -272,3 +272,14 @@ def test_histogram_closes_last_bin(spark):
     same = spark.createDataFrame([(3.0,)] * 4, "s double")
     assert summaries.score_histogram(same, "s").collect()[0]["score_ct"] == 4
     assert summaries.score_density(same, "s").count() == 0
+
+
+def test_lookup_join_split_path_equals_plain_join(spark):
+    from claimscope.operators.stats import lookup_join
+
+    # One hot key carrying most rows, many cold keys, and rows whose key is NULL or missing from the table.
+    rows = spark.createDataFrame([("hot", i) for i in range(500)] + [(f"k{i}", i) for i in range(50)] + [(None, 0), ("zz", 1)], "k string, i int")
+    table = spark.createDataFrame([("hot", 500, "H")] + [(f"k{i}", 1, f"C{i}") for i in range(50)], "k string, w long, v string")
+    plain = sorted(map(tuple, rows.join(table, ["k"], "left").collect()), key=str)
+    split = sorted(map(tuple, lookup_join(rows, table, ["k"], "w", 552, max_broadcast_rows=0, hot_share=0.1).collect()), key=str)
+    assert split == plain
