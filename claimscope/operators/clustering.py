@@ -150,6 +150,10 @@ def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: in
         new = centres.copy()
         filled = (cnt > 0) & active[:, None]
         new[filled] = sums[filled] / cnt[filled][:, None]
+        for st, c in zip(*np.nonzero(~filled & active[:, None])):
+            # An empty cluster restarts at the sample point farthest from its nearest centre.
+            far = ((sample[:, None, :] - new[st][None, :, :]) ** 2).sum(axis=2).min(axis=1).argmax()
+            new[st, c] = sample[far]
         sizes[active] = cnt[active]
         costs[active] = cost[active].sum(axis=1)
         moved = (np.abs(new - centres) > TOL * (1.0 + np.abs(centres))).any(axis=(1, 2))
