@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.operators.model_inputs import FIT, INPUTS, ROW_ID
-from claimscope.operators.stats import lookup_join
+from claimscope.operators.stats import keep_cached, lookup_join
 
 RANGES = 64
 
@@ -45,7 +45,7 @@ def ecod_cells(fit: DataFrame, cols: Sequence[str], n: int, ranges: int = RANGES
     """Per (feature f, distinct value v): the feature's contribution ``g`` for that value."""
     long = _long_form(fit, cols)
     cells = long.groupBy("f", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    cells = cells.persist()
+    cells = keep_cached(cells)
     qs = [i / ranges for i in range(1, ranges)]
     edges = cells.groupBy("f").agg(F.percentile_approx("v", qs, 1000).alias("edges"))
     cells = cells.join(F.broadcast(edges), "f").withColumn(

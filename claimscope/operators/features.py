@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.operators.stats import broadcast_if_small, lookup_join
+from claimscope.operators.stats import broadcast_if_small, keep_cached, lookup_join
 from claimscope.schema import FEATURE_COLUMNS, FEATURE_ID_COLUMNS, LABEL_COLUMNS
 
 PAY, STAY, DRG = "CLM_PMT_AMT", "CLM_UTLZTN_DAY_CNT", "CLM_DRG_CD"
@@ -105,8 +105,7 @@ def physician_pair_stats(df: DataFrame) -> DataFrame:
     claim id; the role totals are rolled up from the pair counts, so the rows
     are aggregated once.
     """
-    pairs = df.groupBy(AT, OP).agg(F.count("CLM_ID").alias("pair_ct"))
-    pairs = pairs.persist()
+    pairs = keep_cached(df.groupBy(AT, OP).agg(F.count("CLM_ID").alias("pair_ct")))
     at_tot = pairs.groupBy(AT).agg(F.sum("pair_ct").alias("attending_ct"))
     op_tot = pairs.groupBy(OP).agg(F.sum("pair_ct").alias("operating_ct"))
     out = pairs.join(broadcast_if_small(at_tot), AT, "left").join(broadcast_if_small(op_tot), OP, "left")

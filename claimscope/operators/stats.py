@@ -30,6 +30,13 @@ def release_persisted() -> None:
         _PERSISTED.pop().unpersist()
 
 
+def keep_cached(df: DataFrame) -> DataFrame:
+    """Persists a table read several times by the current stage; released when the stage is written."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(df)
+    return df
+
+
 def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Persists ``small``, counts it, and marks it for broadcast when the count is within bound.
 

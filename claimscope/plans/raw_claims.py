@@ -12,17 +12,20 @@ from claimscope.schema import RAW_COLUMNS
 from claimscope.sources.csv import write_csv
 
 
-def run_cleaning(spark: SparkSession, raw: DataFrame, run: Run) -> DataFrame:
-    """Profiles the raw rows, then writes the typed clean table and its CSV export.
-
-    The profile is computed and written before cleaning starts. The clean table
-    is written as Parquet (the hand-off to the feature, rule and summary jobs)
-    and as a 15-column CSV export with a header row; both replace anything at
-    their paths. Returns the clean table read back from Parquet.
+def run_cleaning(spark: SparkSession, raw: DataFrame, run: Run, export: bool = False) -> DataFrame:
+    """Writes the typed clean table and returns it read back from Parquet.
+
+    With ``export`` (the database step in full), the raw profile is computed and
+    written before cleaning starts, and the clean table is also written as a
+    15-column CSV export with a header row; every output replaces anything at
+    its path. The Parquet table is the hand-off to the feature, rule and
+    summary jobs.
     """
-    run.write(quality.quality_profile(raw), "raw_profile")
+    if export:
+        run.write(quality.quality_profile(raw), "raw_profile")
     clean = run.write(clean_claims(raw), "clean_claims")
-    write_csv(clean, run.path("claims_export_csv"))
+    if export:
+        write_csv(clean, run.path("claims_export_csv"))
     clean.createOrReplaceTempView("clean_claims")
     return clean
 
@@ -40,8 +43,8 @@ def raw_claims_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_claims_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed 15-column clean claims table, written as Parquet and as a CSV export."""
-    _, clean = cleaned(spark, data_dir, "clean_claims_export")
-    return clean
+    run = Run(spark, "clean_claims_export")
+    return run_cleaning(spark, raw_claims(spark, data_dir), run, export=True)
 
 
 def cleaning_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
