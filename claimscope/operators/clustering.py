@@ -32,8 +32,9 @@ ALPHA = 0.9
 BETA = 5.0
 INIT_SAMPLE_ROWS = 20_000
 MAX_ITER = 300
-# Lloyd's iterations stop once no centre coordinate moves by more than this (relative).
-TOL = 1e-9
+# A start stops once the members of every centre have a mean within this distance
+# of it, coordinate by coordinate (inputs are standardised, so this is in units of sd).
+TOL = 1e-4
 
 
 def _kmeanspp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -156,9 +157,12 @@ def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: in
             new[st, c] = sample[far]
         sizes[active] = cnt[active]
         costs[active] = cost[active].sum(axis=1)
-        moved = (np.abs(new - centres) > TOL * (1.0 + np.abs(centres))).any(axis=(1, 2))
-        done = done | ~moved
-        centres = new
+        moved = (np.abs(new - centres) > TOL).any(axis=(1, 2))
+        finished = active & ~moved
+        # A finished start keeps the centres its members were assigned to; their
+        # means are within TOL of them, and every member's centre is a nearest one.
+        centres = np.where(finished[:, None, None], centres, new)
+        done = done | finished
         if done.all():
             break
     best = int(np.argmin(costs))

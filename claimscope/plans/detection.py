@@ -23,7 +23,7 @@ from claimscope.plans.client_export import export_features
 from claimscope.plans.common import Run, labelled_claims
 from claimscope.plans.labelled import labelled_features
 from claimscope.plans.raw_claims import raw_features
-from claimscope.schema import MODELS
+from claimscope.schema import LABEL_COLUMNS, MODELS
 from claimscope.sources.tables import path_exists
 
 CONTAMINATION_PERCENTILE = 95
@@ -128,7 +128,9 @@ def score_claims(features: DataFrame, run: Run) -> DataFrame:
     s4 = stage(run, "scored_ocsvm", lambda: add_ocsvm(s3, n_fit))
     s4 = add_flag(s4, "ocsvm")
     voted = voting.model_agreement(s4, [f"{m}_is_fraud" for m in MODELS])
-    return stage(run, "scored_claims", lambda: voted)
+    labels = [c for c in LABEL_COLUMNS if c in features.columns]
+    keep = [c for c in features.columns if c not in labels] + labels + SCORE_COLUMNS + [voting.AGREEMENT]
+    return stage(run, "scored_claims", lambda: voted.select(*keep))
 
 
 SCORE_COLUMNS = [c for m in MODELS for c in (f"{m}_score", f"{m}_is_fraud")]
@@ -315,7 +317,7 @@ def referrals_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_scored_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned raw claims scored by the four detectors, with flags and vote counts."""
     run, feats = raw_features(spark, data_dir, "raw_scored_claims")
-    return score_claims(feats, run).drop(ROW_ID)
+    return score_claims(feats, run)
 
 
 def raw_referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
