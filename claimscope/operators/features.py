@@ -212,3 +212,62 @@ def duplicate_billing_candidates(claims: DataFrame) -> DataFrame:
     return df.where(F.col("patient_dx_drg_dup_ct") >= 1).select(
         "CLM_ID", PATIENT, DIAGNOSIS, DRG, START, "patient_dx_drg_dup_ct"
     )
+
+
+# One operator per feature, for use on their own; ``claim_features`` builds all
+# seven in one plan.
+
+def peer_stats(df: DataFrame, value: str, by: str = DRG) -> DataFrame:
+    """Attaches ``<value>_peer_mean`` and ``<value>_peer_sd`` of the row's group (NULL-grouped rows get none).
+
+    The row itself is included; a zero deviation or one of fewer than two values is NULL.
+    """
+    stats = (
+        df.where(F.col(by).isNotNull())
+        .groupBy(by)
+        .agg(F.avg(value).alias(f"{value}_peer_mean"), F.nullif(F.stddev_samp(value), F.lit(0.0)).alias(f"{value}_peer_sd"))
+    )
+    return df.join(broadcast_if_small(stats), on=by, how="left")
+
+
+def _peer_zscore(df: DataFrame, value: str, name: str, by: str) -> DataFrame:
+    out = peer_stats(df, value, by)
+    return out.withColumn(name, _zscore(value, f"{value}_peer_mean", f"{value}_peer_sd")).drop(
+        f"{value}_peer_mean", f"{value}_peer_sd"
+    )
+
+
+def payment_zscore_in_drg(df: DataFrame, by: str = DRG) -> DataFrame:
+    """Adds payment_zscore_in_drg: (payment - DRG mean) / DRG sample deviation, 0 when undefined."""
+    return _peer_zscore(df, PAY, "payment_zscore_in_drg", by)
+
+
+def los_zscore_in_drg(df: DataFrame, by: str = DRG) -> DataFrame:
+    """Adds los_zscore_in_drg, the same score for the length of stay."""
+    return _peer_zscore(df, STAY, "los_zscore_in_drg", by)
+
+
+def payment_per_los(df: DataFrame) -> DataFrame:
+    """Adds payment_per_los: payment / max(stay, 1)."""
+    return df.withColumn("payment_per_los", payment_per_los_expr())
+
+
+def provider_daily_claim_ct(df: DataFrame) -> DataFrame:
+    """Adds provider_daily_claim_ct (NULL when the provider or the start day is NULL)."""
+    return add_provider_daily_claim_ct(df)
+
+
+def same_at_op_physician(df: DataFrame) -> DataFrame:
+    """Adds same_at_op_physician after reading NULL physicians as 'Unknown'."""
+    filled = df.na.fill("Unknown", subset=[AT, OP])
+    return filled.withColumn("same_at_op_physician", (F.col(AT) == F.col(OP)).cast("int"))
+
+
+def physician_pair_concentration(df: DataFrame) -> DataFrame:
+    """Adds physician_pair_concentration (and same_at_op_physician) after reading NULL physicians as 'Unknown'."""
+    return add_physician_features(df.na.fill("Unknown", subset=[AT, OP]))
+
+
+def patient_dx_drg_dup_ct(df: DataFrame, days: int = DUPLICATE_WINDOW_DAYS) -> DataFrame:
+    """Adds patient_dx_drg_dup_ct after reading NULL patient, diagnosis and DRG as 'Unknown'."""
+    return add_duplicate_count(df.na.fill("Unknown", subset=[PATIENT, DIAGNOSIS, DRG]), days)

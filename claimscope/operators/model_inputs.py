@@ -77,3 +77,27 @@ def add_standardized(inputs: DataFrame, means: list[float], sds: list[float]) ->
 def scaled_array():
     """The standardised inputs as one array column, in feature order."""
     return F.array(*[F.col(c) for c in SCALED])
+
+
+def log_scale(df: DataFrame, cols=LOGGED_FEATURES) -> DataFrame:
+    """Replaces each column in ``cols`` by ln(1 + max(x, 0)); a missing value stays missing."""
+    return df.withColumns({c: log_scale_expr(c) for c in cols})
+
+
+def standardize(df: DataFrame, cols=FEATURE_COLUMNS) -> DataFrame:
+    """Centres each column and divides by its population deviation (0 where the deviation is 0).
+
+    Mean and deviation come from one aggregate over the rows with every column present.
+    """
+    complete = None
+    for c in cols:
+        complete = F.col(c).isNotNull() if complete is None else (complete & F.col(c).isNotNull())
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
+    st = df.where(complete).agg(*aggs).first()
+    out = {}
+    for i, c in enumerate(cols):
+        m, s = st[f"m{i}"], st[f"s{i}"]
+        out[c] = F.lit(0.0) if (m is None or s is None or s == 0) else (F.col(c) - F.lit(m)) / F.lit(s)
+    return df.withColumns(out)

@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators import clustering, ecod, isolation_forest, ocsvm, summaries, validation, voting
+from claimscope.operators import clustering, summaries, validation, voting
+from claimscope.operators.detectors import (
+    add_cblof, add_ecod, add_flag, add_isolation_forest, add_ocsvm, finish_isolation_forest, fit_kmeans,
+)
 from claimscope.operators.model_inputs import (
-    FIT, ROW_ID, SCALED, add_model_inputs, add_standardized, input_scaling, scaled_array, scaling_constants,
+    FIT, ROW_ID, add_model_inputs, add_standardized, input_scaling, scaled_array, scaling_constants,
 )
-from claimscope.operators.stats import exact_percentiles, flag_above
 from claimscope.plans.client_export import export_features
 from claimscope.plans.common import Run, labelled_claims
 from claimscope.plans.labelled import labelled_features
@@ -26,9 +28,6 @@ from claimscope.plans.raw_claims import raw_features
 from claimscope.schema import LABEL_COLUMNS, MODELS
 from claimscope.sources.tables import path_exists
 
-CONTAMINATION_PERCENTILE = 95
-
-
 def stage(run: Run, name: str, build) -> DataFrame:
     """Reads stage ``name`` if a finished copy exists in the run folder, else builds and writes it."""
     path = run.path(name)
@@ -52,71 +51,6 @@ def model_inputs(features: DataFrame, run: Run) -> tuple[DataFrame, int]:
     return inputs, n_fit
 
 
-def _threshold(df: DataFrame, score: str) -> float | None:
-    _, (t,) = exact_percentiles(df, score, [CONTAMINATION_PERCENTILE / 100.0])
-    return t
-
-
-def add_isolation_forest(inputs: DataFrame, n_fit: int) -> DataFrame:
-    """Appends isolation_forest_score (raw score minus its 95th percentile) and its flag."""
-    if n_fit == 0:
-        return inputs.withColumns({"isolation_forest_score": F.lit(None).cast("double"), "isolation_forest_is_fraud": F.lit(0)})
-    raw = isolation_forest.isolation_forest_raw(inputs, n_fit)
-    return raw
-
-
-def finish_isolation_forest(scored: DataFrame) -> DataFrame:
-    t = _threshold(scored, "_iforest_raw")
-    raw = F.col("_iforest_raw")
-    return scored.withColumns(
-        {
-            "isolation_forest_score": raw - F.lit(t) if t is not None else F.lit(None).cast("double"),
-            "isolation_forest_is_fraud": flag_above(raw, t),
-        }
-    ).drop("_iforest_raw")
-
-
-def add_ecod(inputs: DataFrame, n_fit: int) -> DataFrame:
-    """Appends ecod_score (NULL outside the fit rows); the flag is added from the written scores."""
-    if n_fit == 0:
-        return inputs.withColumn("ecod_score", F.lit(None).cast("double"))
-    scores = ecod.ecod_scores(inputs, n_fit)
-    return inputs.join(scores, ROW_ID, "left")
-
-
-def add_flag(df: DataFrame, model: str) -> DataFrame:
-    t = _threshold(df, f"{model}_score")
-    return df.withColumn(f"{model}_is_fraud", flag_above(F.col(f"{model}_score"), t))
-
-
-def fit_kmeans(inputs: DataFrame):
-    fit = clustering.fit_rows(inputs)
-    centres, sizes, cost = clustering.kmeans_fit(fit)
-    fit.unpersist()
-    return centres, sizes, cost
-
-
-def add_cblof(inputs: DataFrame, n_fit: int, kmeans=None) -> DataFrame:
-    """Appends cblof_score and its flag; all NULL and 0 when no large/small boundary exists."""
-    if n_fit == 0:
-        return inputs.withColumns({"cblof_score": F.lit(None).cast("double"), "cblof_is_fraud": F.lit(0)})
-    centres, sizes, _ = kmeans if kmeans is not None else fit_kmeans(inputs)
-    large = clustering.large_clusters(list(sizes))
-    if large is None:
-        return inputs.withColumns({"cblof_score": F.lit(None).cast("double"), "cblof_is_fraud": F.lit(0)})
-    scored = inputs.withColumn("cblof_score", F.when(F.col(FIT), clustering.cblof_score_expr(centres, large)))
-    return add_flag(scored, "cblof")
-
-
-def add_ocsvm(inputs: DataFrame, n_fit: int) -> DataFrame:
-    """Appends ocsvm_score (NULL outside the fit rows)."""
-    if n_fit == 0:
-        return inputs.withColumn("ocsvm_score", F.lit(None).cast("double"))
-    fit = inputs.where(F.col(FIT)).select(ROW_ID, *SCALED)
-    model = ocsvm.ocsvm_fit(fit, n_fit)
-    return ocsvm.score_ocsvm(inputs, model, n_fit)
-
-
 def score_claims(features: DataFrame, run: Run) -> DataFrame:
     """The scoring stage: four detectors, their flags and model_agreement_count, written per step."""
     inputs, n_fit = model_inputs(features, run)

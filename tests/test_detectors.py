@@ -181,3 +181,22 @@ def test_scoring_resumes_from_written_stages(spark, sf0001, tmp_path):
     first = {r["CLM_ID"]: r["model_agreement_count"] for r in score_feature_table(spark, feats, out).collect()}
     again = {r["CLM_ID"]: r["model_agreement_count"] for r in score_feature_table(spark, feats, out).collect()}
     assert first == again and len(first) > 0
+
+
+def test_detector_operators_flag_at_most_five_percent(spark, sf0001, tmp_path):
+    from claimscope.operators import detectors
+    from claimscope.operators.features import claim_features
+    from claimscope.sources.tables import read_table
+
+    path = str(tmp_path / "features")
+    claim_features(read_table(spark, sf0001, "synthetic_claims")).write.parquet(path)
+    inputs = detectors.prepare_model_inputs(spark.read.parquet(path))
+    n = detectors.fit_count(inputs)
+    for op, model in [(detectors.isolation_forest, "isolation_forest"), (detectors.ecod, "ecod"),
+                      (detectors.cblof, "cblof"), (detectors.ocsvm, "ocsvm")]:
+        rows = op(inputs).select(f"{model}_score", f"{model}_is_fraud").collect()
+        flagged = sum(r[1] for r in rows)
+        assert 0 < flagged <= 0.05 * n + 1
+        assert all(r[1] == 0 for r in rows if r[0] is None)
+    clusters = detectors.kmeans_clusters(inputs, n_init=2).where("_fit").select("cluster").distinct().count()
+    assert 1 <= clusters <= 8

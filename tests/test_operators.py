@@ -283,3 +283,27 @@ def test_lookup_join_split_path_equals_plain_join(spark):
     plain = sorted(map(tuple, rows.join(table, ["k"], "left").collect()), key=str)
     split = sorted(map(tuple, lookup_join(rows, table, ["k"], "w", 552, max_broadcast_rows=0, hot_share=0.1).collect()), key=str)
     assert split == plain
+
+
+def test_single_feature_operators_match_the_feature_table(spark, sf0001):
+    from claimscope.sources.tables import read_table
+
+    claims = read_table(spark, sf0001, "synthetic_claims")
+    whole = {r["CLM_ID"]: r for r in features.claim_features(claims).collect()}
+    one = features.patient_dx_drg_dup_ct(features.physician_pair_concentration(
+        features.provider_daily_claim_ct(features.payment_per_los(features.los_zscore_in_drg(features.payment_zscore_in_drg(claims))))))
+    for r in one.collect():
+        w = whole[r["CLM_ID"]]
+        for c in ["payment_zscore_in_drg", "los_zscore_in_drg", "payment_per_los", "provider_daily_claim_ct",
+                  "same_at_op_physician", "physician_pair_concentration", "patient_dx_drg_dup_ct"]:
+            assert r[c] == pytest.approx(w[c]) if w[c] is not None else r[c] is None
+
+
+def test_standardize_and_log_scale(spark):
+    from claimscope.operators.model_inputs import log_scale, standardize
+
+    df = spark.createDataFrame([(1.0, -2.0), (2.0, 0.0), (3.0, None), (10.0, 8.0)], "a double, b double")
+    logged = [r[0] for r in log_scale(df, ["b"]).select("b").collect()]
+    assert logged[0] == 0.0 and logged[1] == 0.0 and logged[2] is None and logged[3] == pytest.approx(math.log(9.0))
+    out = standardize(df, ["a"]).collect()
+    assert [r["a"] for r in out] == pytest.approx([(v - 4) / 3.535534 for v in (1, 2, 3, 10)], abs=1e-6)
