@@ -272,3 +272,16 @@ def export_referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
         "CLM_ID", "DESYNPUF_ID", "PRVDR_NUM", "CLM_DRG_CD", "CLM_PMT_AMT",
         *SCORE_COLUMNS, voting.AGREEMENT,
     )
+
+
+def raw_referrals_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referred rows per provider on the raw-data referral list, with the provider's clean rows and the share."""
+    run, feats = raw_features(spark, data_dir, "raw_referrals_per_provider")
+    scored = score_claims(feats, run)
+    referred = voting.referral_list(scored).groupBy("PRVDR_NUM").agg(F.count(F.lit(1)).alias("referred"))
+    rows = feats.groupBy(F.col("PRVDR_NUM").alias("_p")).agg(F.count(F.lit(1)).alias("claims"))
+    out = referred.join(rows, referred["PRVDR_NUM"].eqNullSafe(rows["_p"]), "left")
+    return out.select(
+        "PRVDR_NUM", F.col("referred").cast("long"), F.col("claims").cast("long"),
+        (F.col("referred") / F.col("claims")).alias("share"),
+    ).orderBy(F.desc("referred"), "PRVDR_NUM")

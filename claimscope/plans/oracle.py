@@ -581,6 +581,12 @@ WHERE p.AT_PHYSN_NPI <> p.OP_PHYSN_NPI AND p.AT_PHYSN_NPI <> 'Unknown' AND p.OP_
   AND pair_ct > 0 AND pair_ct = least(attending_ct, operating_ct)"""
 
 
+EXPORT_PAYMENT_OUTLIERS_ASSIGNED_DRG = f"""
+WITH {TYPED_EXPORT_CTE},{FEATURE_STEPS}
+SELECT CLM_ID, DESYNPUF_ID, PRVDR_NUM, CLM_DRG_CD, CLM_PMT_AMT, payment_zscore_in_drg FROM features
+WHERE payment_zscore_in_drg >= 3 AND CLM_DRG_CD NOT IN ('000', 'Unknown')"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL, for every job whose result is fixed by its inputs."""
     return {
@@ -601,6 +607,7 @@ def reference_sql() -> dict[str, str]:
         "export_typed_claims": EXPORT_TYPED_CLAIMS,
         "export_claim_features": EXPORT_CLAIM_FEATURES,
         "export_association_rules": EXPORT_ASSOCIATION_RULES,
+        "export_payment_outliers_assigned_drg": EXPORT_PAYMENT_OUTLIERS_ASSIGNED_DRG,
         "payment_shares": PAYMENT_SHARES,
         "physician_roles": PHYSICIAN_ROLES,
         "physician_overlap": PHYSICIAN_OVERLAP,
