@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimscope.operators.ranking import top_k
 from claimscope.operators.stats import release_persisted
 
-from claimscope.sources.tables import materialize, new_run_dir, read_table
+from claimscope.sources.tables import fresh_path, materialize, new_run_dir, read_table
 
 __all__ = ["Run", "raw_claims", "export_table", "labelled_claims", "top_k"]
 
@@ -30,9 +30,11 @@ class Run:
     def write(self, df: DataFrame, stage: str, partitions: int | None = None) -> DataFrame:
         """Writes a stage as Parquet and returns it read back from the files.
 
-        Tables cached along the way are released: later stages read the files.
+        A stage left half-written by an earlier attempt is not removed; the new
+        copy goes to a sibling folder. Tables cached along the way are released:
+        later stages read the files.
         """
-        out = materialize(df, self.path(stage), partitions)
+        out = materialize(df, fresh_path(self.spark, self.path(stage)), partitions)
         release_persisted()
         return out
 

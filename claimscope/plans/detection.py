@@ -26,13 +26,13 @@ from claimscope.plans.common import Run, labelled_claims
 from claimscope.plans.labelled import labelled_features
 from claimscope.plans.raw_claims import raw_features
 from claimscope.schema import LABEL_COLUMNS, MODELS
-from claimscope.sources.tables import path_exists
+from claimscope.sources.tables import finished_copy
 
 def stage(run: Run, name: str, build) -> DataFrame:
     """Reads stage ``name`` if a finished copy exists in the run folder, else builds and writes it."""
-    path = run.path(name)
-    if path_exists(run.spark, f"{path}/_SUCCESS"):
-        return run.spark.read.parquet(path)
+    done = finished_copy(run.spark, run.path(name))
+    if done is not None:
+        return run.spark.read.parquet(done)
     return run.write(build(), name)
 
 

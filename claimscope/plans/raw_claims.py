@@ -17,9 +17,10 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, run: Run, export: bool = F
 
     With ``export`` (the database step in full), the raw profile is computed and
     written before cleaning starts, and the clean table is also written as a
-    15-column CSV export with a header row; every output replaces anything at
-    its path. The Parquet table is the hand-off to the feature, rule and
-    summary jobs.
+    15-column CSV export with a header row. Every run writes a complete new
+    table in its own folder and the ``clean_claims`` view is pointed at it, so a
+    rerun replaces the earlier table rather than adding to it. The Parquet
+    table is the hand-off to the feature, rule and summary jobs.
     """
     if export:
         run.write(quality.quality_profile(raw), "raw_profile")

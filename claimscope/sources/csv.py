@@ -56,8 +56,8 @@ def read_headerless_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as CSV with a header row, replacing what is at ``path``.
+    """Writes ``df`` as CSV with a header row at the new path ``path`` (an existing path is not replaced).
 
     Values holding commas are quoted by the writer.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)

@@ -71,15 +71,39 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet at ``path``, replacing what is there, and reads it back.
+    """Writes ``df`` as Parquet at the new path ``path`` and reads it back.
 
-    The result's lineage starts at the written files.
+    The result's lineage starts at the written files. An existing path is never
+    replaced (the write fails): a rerun writes to a fresh folder, and the newer
+    table supersedes the older one.
     """
     out = df if partitions is None else df.repartition(partitions)
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """The finished table at ``path`` or at a retry sibling ``path.<id>``, if any."""
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return path
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}.*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    for status in sorted(found, key=lambda s: s.getPath().getName()):
+        candidate = status.getPath().toString()
+        if path_exists(spark, f"{candidate}/_SUCCESS"):
+            return candidate
+    return None
+
+
+def fresh_path(spark: SparkSession, path: str) -> str:
+    """``path`` if nothing is there yet, else a new sibling ``path.<id>`` (a rerun after a partial write)."""
+    if not path_exists(spark, path):
+        return path
+    return f"{path}.{uuid.uuid4().hex[:8]}"
+
+
 def local_path(path: str) -> str:
     """The file-system path of a ``file:`` URI (other paths are returned unchanged)."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -178,6 +178,7 @@ def test_scoring_resumes_from_written_stages(spark, sf0001, tmp_path):
     feats = str(tmp_path / "features")
     claim_features(read_table(spark, sf0001, "synthetic_claims")).write.parquet(feats)
     out = str(tmp_path / "scored")
+    (tmp_path / "scored" / "model_inputs").mkdir(parents=True)  # a stage left half-written by a stopped run
     first = {r["CLM_ID"]: r["model_agreement_count"] for r in score_feature_table(spark, feats, out).collect()}
     again = {r["CLM_ID"]: r["model_agreement_count"] for r in score_feature_table(spark, feats, out).collect()}
     assert first == again and len(first) > 0

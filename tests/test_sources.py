@@ -50,11 +50,15 @@ def test_write_csv_then_read_inferred(spark, tmp_path):
     assert [(r["antecedents"], r["lift"]) for r in back] == [("a, b", 1.5), ("c", 2.0)]
 
 
-def test_materialize_replaces_and_reads_back(spark, tmp_path):
+def test_materialize_reads_back_and_never_replaces(spark, tmp_path):
     out = str(tmp_path / "stage")
-    tables.materialize(spark.range(5), out)
-    assert tables.materialize(spark.range(3), out).count() == 3
+    assert tables.materialize(spark.range(5), out).count() == 5
     assert tables.path_exists(spark, out + "/_SUCCESS")
+    with pytest.raises(Exception):
+        tables.materialize(spark.range(3), out)
+    assert spark.read.parquet(out).count() == 5
+    retry = tables.fresh_path(spark, out)
+    assert retry != out and tables.finished_copy(spark, out) == out
 
 
 def test_small_table_scan_is_spread(spark, sf0001):
