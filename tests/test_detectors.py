@@ -201,3 +201,26 @@ def test_detector_operators_flag_at_most_five_percent(spark, sf0001, tmp_path):
         assert all(r[1] == 0 for r in rows if r[0] is None)
     clusters = detectors.kmeans_clusters(inputs, n_init=2).where("_fit").select("cluster").distinct().count()
     assert 1 <= clusters <= 8
+
+
+def test_ocsvm_matches_exact_solution_on_claim_features(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from claimscope.operators import detectors
+    from claimscope.operators.features import claim_features
+    from claimscope.sources.tables import read_table
+
+    path = str(tmp_path / "features")
+    claim_features(read_table(spark, sf0001, "synthetic_claims")).write.parquet(path)
+    inputs = detectors.prepare_model_inputs(spark.read.parquet(path))
+    fit = inputs.where(F.col(FIT)).select(ROW_ID, *SCALED)
+    rows = fit.orderBy(ROW_ID).collect()
+    x = np.array([[r[c] for c in SCALED] for r in rows])
+    model = ocsvm.ocsvm_fit(fit, len(x))
+    scored = dict(ocsvm.score_ocsvm(inputs, model, len(x)).select(ROW_ID, "ocsvm_score").collect())
+    ours = np.array([scored[r[ROW_ID]] for r in rows])
+    exact = -exact_ocsvm_decision(x, 0.5, 1.0 / 7, iters=4000)
+    rank = lambda a: np.argsort(np.argsort(a))
+    assert np.corrcoef(rank(ours), rank(exact))[0, 1] > 0.99
+    k = int(0.05 * len(x))
+    assert len(set(np.argsort(-ours)[:k]) & set(np.argsort(-exact)[:k])) >= 0.9 * k
