@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.functions import parse_number
 from claimscope.operators import features, quality
+from claimscope.operators.stats import broadcast_if_small
 from claimscope.operators.cleaning import all_physicians_blank, export_claims, fill_blank, keep_claim_columns
 from claimscope.operators.workers import ship_by_value
 from claimscope.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, RAW_SCHEMA
@@ -73,14 +74,45 @@ def start_clean_claims(raw_stream: DataFrame, log_path: str, checkpoint: str, av
     return start_event_log(cleaning_events(raw_stream), log_path, checkpoint, available_now)
 
 
-def clean_claims_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """The current clean claims: kept rows whose claim id has no negative row in the log."""
+def clean_claims_table(spark: SparkSession, log_path: str, snapshot: str | None = None) -> DataFrame:
+    """The current clean claims: kept rows whose claim id has no negative row in the log.
+
+    With ``snapshot`` (written by ``snapshot_clean_claims``), only the log files
+    written after it are read; negative ids from either side remove rows from
+    both, so a late negative segment still removes rows already in the snapshot.
+    """
     log = spark.read.parquet(log_path)
-    negative_ids = log.where(F.col(NEGATIVE)).select(F.col("CLM_ID").alias("_neg_key")).distinct()
-    kept = log.where(F.col(KEPT))
+    if snapshot is None:
+        kept, negatives = log.where(F.col(KEPT)).select(*EXPORT_COLUMNS), log.where(F.col(NEGATIVE)).select("CLM_ID")
+    else:
+        covered = spark.read.parquet(f"{snapshot}/files")
+        newer = log.withColumn("_file", F.col("_metadata.file_path")).join(broadcast_if_small(covered), "_file", "left_anti")
+        kept = spark.read.parquet(f"{snapshot}/clean").unionByName(newer.where(F.col(KEPT)).select(*EXPORT_COLUMNS))
+        negatives = spark.read.parquet(f"{snapshot}/negative_ids").unionByName(newer.where(F.col(NEGATIVE)).select("CLM_ID"))
+    negative_ids = negatives.select(F.col("CLM_ID").alias("_neg_key")).distinct()
     return kept.join(negative_ids, kept["CLM_ID"].eqNullSafe(negative_ids["_neg_key"]), "left_anti").select(*EXPORT_COLUMNS)
 
 
+def snapshot_clean_claims(spark: SparkSession, log_path: str, out_path: str) -> str:
+    """Compacts the cleaning log into a snapshot at the new folder ``out_path``.
+
+    The snapshot holds the clean rows, the negative claim ids and the list of
+    log files it covers (one row per file). Nothing in the log is removed; reads
+    that pass the snapshot skip the files it covers.
+    """
+    log = spark.read.parquet(log_path).withColumn("_file", F.col("_metadata.file_path")).persist()
+    log.select("_file").distinct().write.mode("errorifexists").parquet(f"{out_path}/files")
+    negatives = log.where(F.col(NEGATIVE)).select("CLM_ID").distinct()
+    negatives.write.mode("errorifexists").parquet(f"{out_path}/negative_ids")
+    kept = log.where(F.col(KEPT)).select(*EXPORT_COLUMNS)
+    key = negatives.select(F.col("CLM_ID").alias("_neg_key"))
+    kept.join(key, kept["CLM_ID"].eqNullSafe(key["_neg_key"]), "left_anti").select(*EXPORT_COLUMNS).write.mode(
+        "errorifexists"
+    ).parquet(f"{out_path}/clean")
+    log.unpersist()
+    return out_path
+
+
 def provider_daily_counts_table(spark: SparkSession, log_path: str) -> DataFrame:
     """Current claims per provider per start day, computed from the cleaning event log."""
     return features.provider_daily_counts(clean_claims_table(spark, log_path))

@@ -55,3 +55,18 @@ def test_quality_profile_keeps_running_totals(spark, tmp_path):
     from claimscope.operators.quality import quality_profile
 
     assert tuple(stream.latest_profile(spark, str(tmp_path / "profile")).first()) == tuple(quality_profile(everything).first())
+
+
+def test_snapshot_then_late_negative(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    log, ckpt = str(tmp_path / "events"), str(tmp_path / "ckpt")
+    raw(spark, FIRST).coalesce(1).write.parquet(f"{landing}/s0")
+    stream.start_clean_claims(stream.read_landing(spark, f"{landing}/*"), log, ckpt).awaitTermination()
+    snap = stream.snapshot_clean_claims(spark, log, str(tmp_path / "snapshot"))
+    assert any(r["CLM_ID"] == "1" for r in spark.read.parquet(f"{snap}/clean").collect())
+    raw(spark, SECOND).coalesce(1).write.parquet(f"{landing}/s1")
+    stream.start_clean_claims(stream.read_landing(spark, f"{landing}/*"), log, ckpt).awaitTermination()
+    with_snapshot = sorted(map(tuple, stream.clean_claims_table(spark, log, snap).collect()), key=str)
+    whole_log = sorted(map(tuple, stream.clean_claims_table(spark, log).collect()), key=str)
+    batch = sorted(map(tuple, clean_claims(raw(spark, FIRST + SECOND)).collect()), key=str)
+    assert with_snapshot == whole_log == batch
