@@ -11,6 +11,7 @@ from claimscope.llm.bpe import bpe_round_trip
 from claimscope.llm.fertility import Band, base_failed, in_band, text_measures
 from claimscope.llm.neighbours import nearest_neighbours
 from claimscope.llm.packing import pack_documents
+from claimscope.llm.passages import remove_repeats
 from claimscope.llm.secret_scan import secret_spans
 from claimscope.llm.sharding import assign_shards
 from claimscope.llm.simhash import near_duplicate_components
@@ -114,3 +115,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates that it belongs to."""
     found = near_duplicate_components(table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the long strings that the corpus repeats."""
+    cut = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    length = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", length.alias("n_bytes"), (length - F.octet_length("kept_bytes")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))

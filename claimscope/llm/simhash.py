@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.llm.components import connected_components
@@ -135,3 +135,16 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     smallest = of_print.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = of_print.join(smallest, "root").select("fingerprint", "component_id")
     return rows.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def keep_first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates, with all its columns.
+
+    An id names one document, so of repeated rows one stays. Rows without an id can't be told apart and all stay.
+    ``options`` go to ``near_duplicate_components``.
+    """
+    groups = near_duplicate_components(docs, id_col, text_col, **options)
+    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    copies = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col))
+    kept = docs.join(first, id_col, "left_semi").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    return kept.union(docs.where(F.col(id_col).isNull()))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: Longer pieces of text are encoded each time instead of being remembered.
 LONGEST_CACHED = 64
 #: Entries a worker remembers before it starts anew; keeps a cache under about 150 MB.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 300_000
 
 
 def utf8_values(column: pa.Array) -> Iterator[bytes]:
