@@ -163,7 +163,7 @@ def place_parts():
     return F.shiftright(place, 16), F.shiftright(place, 8).bitwiseAND(255), place.bitwiseAND(255)
 
 
-def order_passages(passages: DataFrame) -> DataFrame:
+def order_passages(passages: DataFrame, together: int = TOGETHER) -> DataFrame:
     """``block`` and the ``spans`` of its windows that other passages of the same anchor hold too."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judged(rows: list[tuple]) -> pa.RecordBatch:
@@ -175,7 +175,7 @@ def order_passages(passages: DataFrame) -> DataFrame:
         waiting: list[tuple] = []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(waiting) >= TOGETHER and row[0] != waiting[-1][0]:
+                if len(waiting) >= together and row[0] != waiting[-1][0]:
                     yield judged(waiting)
                     waiting = []
                 waiting.append(row)
@@ -199,7 +199,7 @@ def count_windows(passages: DataFrame) -> DataFrame:
         F.collect_list(F.struct(F.col("at").alias("from"), (F.col("at") + 1).alias("to"))).alias("spans"))
 
 
-def find_repeats(texts: DataFrame, folder: str) -> DataFrame:
+def find_repeats(texts: DataFrame, folder: str, together: int = TOGETHER) -> DataFrame:
     """``key`` of each text with repeated windows, and ``cuts``: the window spans of its passages, with their blocks."""
     runs = list_passages(texts, count_only=True).repartition("anchor")
     blocks = runs.groupBy("anchor", "block").agg(
@@ -209,7 +209,8 @@ def find_repeats(texts: DataFrame, folder: str) -> DataFrame:
     windows = place_parts()[1].cast("int")
     whole = blocks.where("copies > 1").select("block", F.array(F.struct(F.lit(0).alias("from"), windows.alias("to"))).alias("spans"))
     passages = materialize(cut_out(blocks.where("crowd > 1"), texts), f"{folder}/passages")
-    partly = order_passages(passages.where(F.col("crowd") <= TOGETHER)).union(count_windows(passages.where(F.col("crowd") > TOGETHER)))
+    partly = order_passages(passages.where(F.col("crowd") <= together), together).union(
+        count_windows(passages.where(F.col("crowd") > together)))
     single = partly.where(F.size("spans") > 0).join(whole.select("block"), "block", "left_anti")
     repeated = materialize(whole.union(single), f"{folder}/repeated")
     places = list_passages(texts, count_only=False).select("key", "place", "block")
@@ -232,16 +233,17 @@ def removed_ranges(text: bytes, cuts: list[dict]) -> list[tuple[int, int]]:
     return joined
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", together: int = TOGETHER) -> DataFrame:
     """Removes every byte that lies in a string of ``LENGTH`` bytes which begins anywhere else too, in any text.
 
     Adds ``kept_bytes``, the remaining UTF-8 bytes, and ``removed``, an array of (start, end) byte ranges; columns of these
     names are replaced, all others kept. All copies of a repeated string go, and overlaps count. A null text is empty.
+    ``together`` bounds the passages that a task puts in order at once; it doesn't change the result.
     """
     folder = new_run_dir(docs.sparkSession, "passages")
     rows = docs.drop("kept_bytes", "removed").withColumn("_key", F.xxhash64(F.coalesce(text_col, F.lit(""))))
     texts = rows.where(F.octet_length(text_col) >= LENGTH).select(F.col("_key").alias("key"), F.col(text_col).alias("text"))
-    cuts = find_repeats(texts, folder).withColumnsRenamed({"key": "_key", "cuts": "_cuts"})
+    cuts = find_repeats(texts, folder, together).withColumnsRenamed({"key": "_key", "cuts": "_cuts"})
 
     @column_function("struct<kept_bytes: binary, removed: array<struct<start: int, end: int>>>")
     def cut(column: pa.Array, found: pa.Array) -> pa.Array:

@@ -34,20 +34,19 @@ def crc32_in_base62(token: re.Match) -> bool:
 
 
 class SecretKind(NamedTuple):
-    """``keywords`` begin every match of ``pattern``; ``holds`` decides on a match; ``any_case`` covers ASCII letters."""
+    """``keywords`` begin every match of ``pattern``, none within another; ``holds`` decides on a match."""
 
     name: str
     keywords: tuple[str, ...]
     pattern: re.Pattern
     holds: Callable[[re.Match], bool]
-    any_case: bool = False
 
 
 #: In the order in which spans with the same start are listed.
 KINDS = (
     SecretKind("assign", ("password", "passwd", "secret", "token", "apikey", "api_key"), re.compile(
         r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE),
-        lambda m: len(m[2]) >= 12, any_case=True),
+        lambda m: len(m[2]) >= 12),
     SecretKind("access", ("AKIA",), re.compile(r"AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 18),
     # Four digits in a row begin every longer run.
     SecretKind("hex", tuple(map("".join, product(HEX_DIGITS, repeat=4))), re.compile(r"[0-9a-f]+"), lambda m: len(m[0]) >= 16),

@@ -22,7 +22,7 @@ from claimscope.llm.text import PieceCache, column_function, utf8_values
 
 #: Labelled texts of each class that a fit takes at most, those with the smallest hashes.
 FIT_TEXTS = 3000
-#: Bytes that a fit reads of one labelled text; scoring reads whole texts.
+#: Longer labelled texts take no part in a fit, which bounds what it gathers; they are scored like all others.
 FIT_TEXT_BYTES = 20_000
 ORDINARY_BYTES, TOXIC_BYTES = 1 << 18, 1 << 15
 #: A typical word follows so many different words, and its share in toxic texts is so many times higher.
@@ -31,7 +31,12 @@ LEAST_CONTEXTS, LEAST_RATIO = 3, 8
 LEAST_EVIDENCE = 24.0
 #: How fast the score rises around the threshold, per byte saved.
 STEEPNESS = 1.5
-LEVEL = 19
+#: Fixed instead of a level, whose strategy depends on the dictionary's size: all matches from five bytes, the longest first.
+COMPRESSION = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_BTLAZY2, min_match=5, window_log=20, chain_log=18, hash_log=18, search_log=8, target_length=64,
+    write_content_size=False, write_dict_id=False)
+#: The last bytes of a dictionary aren't found, nor is an empty dictionary taken.
+MARGIN = b" " * 16
 
 #: Letters lower-cased, everything else in ASCII a space.
 LETTERS = bytes(b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256))
@@ -79,12 +84,11 @@ class WindowScorer:
 
     def __init__(self, model: ToxicityModel):
         def compressor(content: bytes):
-            held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            held.precompute_compress(level=LEVEL)
-            return zstandard.ZstdCompressor(level=LEVEL, dict_data=held, write_content_size=False, write_dict_id=False)
+            held = zstandard.ZstdCompressionDict(MARGIN + content + MARGIN, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            held.precompute_compress(compression_params=COMPRESSION)
+            return zstandard.ZstdCompressor(dict_data=held, compression_params=COMPRESSION)
 
-        # An empty dictionary can't be loaded, so each begins with a space.
-        self.plain, self.toxic = compressor(b"        " + model.ordinary), compressor(b"        " + model.ordinary + model.toxic)
+        self.plain, self.toxic = compressor(model.ordinary), compressor(model.ordinary + model.toxic)
         self.saved = PieceCache(self._saved)
 
     def _saved(self, word: bytes) -> int:
@@ -111,8 +115,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
 
     Every fourth text is kept for the calibration. Without toxic texts no text scores 0.5 or more.
     """
-    rows = labelled.where(F.col(text_col).isNotNull()).select(
-        F.substring(F.encode(text_col, "utf-8"), 1, FIT_TEXT_BYTES).alias("text"), F.col(label_col).cast("int").alias("label"),
+    rows = labelled.where(F.octet_length(text_col) <= FIT_TEXT_BYTES).select(
+        F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"),
         F.xxhash64(text_col).alias("draw"))
     taken = {c: [bytes(r.text) for r in rows.where(F.col("label") == c).dropDuplicates(["draw"]).orderBy("draw").limit(fit_texts).collect()]
              for c in (0, 1)}
