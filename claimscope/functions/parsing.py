@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 # A number: optional sign, digits with an optional fraction (or a fraction
 # alone), optional exponent. Text such as NaN, Infinity, 1d, 1,250.00 or $4500
 # is not a number; spaces at both ends are ignored.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Date layouts tried in order: the compact form first, then ISO.
-DATE_PATTERNS = ("yyyyMMdd", "yyyy-MM-dd")
+# Date layouts with the digits they take: the compact form and ISO. The digits
+# are checked first, since a date parser also takes signs and longer years.
+DATE_PATTERNS = {"yyyyMMdd": r"^[0-9]{8}\z", "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
 
 
 def _col(c: str | Column) -> Column:
@@ -44,7 +45,7 @@ def parse_number(c: str | Column) -> Column:
 def parse_claim_date(c: str | Column) -> Column:
     """Reads ``yyyyMMdd``, then ``yyyy-MM-dd``; anything else (or an impossible date) is NULL."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, p) for p in DATE_PATTERNS])
+    return F.coalesce(*[F.when(c.rlike(digits), F.try_to_date(c, p)) for p, digits in DATE_PATTERNS.items()])
 
 
 def null_if_export_blank(c: str | Column) -> Column:

@@ -1,13 +1,14 @@
 """k-means with several starts, and CBLOF (He, Xu and Deng 2003) on its clusters.
 
 k-means runs all starts in the same distributed pass: each Lloyd iteration is
-one ``mapInArrow`` job in which every partition assigns its rows to the nearest
-centre of every start and emits per-cluster sums, which the driver adds (a
-partition's partial is starts x k rows, whatever its size). Only the k centres of each start reach the driver. Iteration
-stops when no centre moves, so the final centres are the means of their
-members and every row's centre is a nearest one. The start with the lowest
-total squared distance is kept. Starts are seeded k-means++ picks from a
-bounded sample of the fit rows, first run to convergence on that sample.
+job in which every partition assigns its rows to the nearest centre of every
+start and emits per-cluster sums; Spark adds them, so k + 1 rows per start
+reach the driver. Iteration stops when no centre moves, so the final centres
+are the means of their members and every row's centre is a nearest one. The
+start with the lowest total squared distance is kept. Starts are seeded
+k-means++ picks from a random sample of the fit rows, first run to convergence
+on that sample. A centre without members, such as one that the sample had no
+point for, moves to the row farthest from all centres.
 
 CBLOF sorts the clusters by size, finds the boundary between large and small
 clusters (alpha 0.9, beta 5) and scores each row by its distance to the nearest
@@ -30,6 +31,7 @@ N_STARTS = 10
 SEED = 42
 ALPHA = 0.9
 BETA = 5.0
+# Expected size of the random sample that suggests the first centres.
 INIT_SAMPLE_ROWS = 20_000
 MAX_ITER = 300
 # A start stops once the members of every centre have a mean within this distance
@@ -69,6 +71,7 @@ def _lloyd_local(points: np.ndarray, centres: np.ndarray, max_iter: int = 100) -
 def _partial_sums_fn(centres: np.ndarray, dims: int, active: np.ndarray):
     """The per-partition step: nearest centre per start, then sums, counts and costs.
 
+    Cluster number k stands for the partition's row farthest from all centres.
     Distances to every centre of every active start come from one matrix
     product; per-cluster sums from a one-hot product.
     """
@@ -81,6 +84,8 @@ def _partial_sums_fn(centres: np.ndarray, dims: int, active: np.ndarray):
         sums = np.zeros((starts, k, dims))
         counts = np.zeros((starts, k))
         cost = np.zeros((starts, k))
+        far = np.zeros((starts, dims))
+        far_d2 = np.full(starts, -1.0)
         eye = np.eye(k)
         for batch in batches:
             x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(dims)]).astype(float)
@@ -95,8 +100,14 @@ def _partial_sums_fn(centres: np.ndarray, dims: int, active: np.ndarray):
                 sums[s] += onehot.T @ x
                 counts[s] += onehot.sum(axis=0)
                 cost[s] += onehot.T @ best[:, j]
-        start_ids = np.repeat(np.arange(starts), k)
-        cluster_ids = np.tile(np.arange(k), starts)
+                row = best[:, j].argmax()
+                if best[row, j] > far_d2[s]:
+                    far_d2[s], far[s] = best[row, j], x[row]
+        start_ids = np.repeat(np.arange(starts), k + 1)
+        cluster_ids = np.tile(np.arange(k + 1), starts)
+        sums = np.concatenate([sums, far[:, None, :]], axis=1)
+        counts = np.concatenate([counts, np.zeros((starts, 1))], axis=1)
+        cost = np.concatenate([cost, far_d2[:, None]], axis=1)
         cols = {
             "start": pa.array(start_ids.astype(np.int32)),
             "cluster": pa.array(cluster_ids.astype(np.int32)),
@@ -113,20 +124,20 @@ def _partial_sums_fn(centres: np.ndarray, dims: int, active: np.ndarray):
 def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: int = N_STARTS, seed: int = SEED, max_iter: int = MAX_ITER):
     """Best-of-``n_starts`` Lloyd k-means over the rows of ``points`` (numeric columns ``cols``).
 
-    Returns (centres k x d, sizes, total cost). Empty clusters are dropped, so
-    fewer than k centres come back only when the data has fewer distinct points.
+    Returns (centres k x d, sizes, total cost). Fewer than k centres come back
+    only when the data has fewer distinct points. Raises ``RuntimeError`` if a
+    start has not settled after ``max_iter`` passes.
     """
     dims = len(cols)
     data = points.select(*[F.col(c).cast("double") for c in cols])
     n = data.count()
     if n == 0:
         return np.zeros((0, dims)), np.zeros(0), 0.0
-    frac = min(1.0, 1.5 * INIT_SAMPLE_ROWS / n)
-    sample = np.asarray(data.sample(fraction=frac, seed=seed).limit(INIT_SAMPLE_ROWS).collect(), dtype=float)
+    sample = np.asarray(data.sample(fraction=min(1.0, INIT_SAMPLE_ROWS / n), seed=seed).collect(), dtype=float)
     if len(sample) == 0:
-        sample = np.asarray(data.limit(INIT_SAMPLE_ROWS).collect(), dtype=float)
+        sample = np.asarray(data.take(1), dtype=float)
     distinct = np.unique(sample, axis=0)
-    k_eff = min(k, len(distinct))
+    k_eff = k if len(distinct) >= k else data.distinct().limit(k).count()
     centres = np.stack([
         _lloyd_local(sample, _kmeanspp(distinct, k_eff, np.random.default_rng([seed, s])))
         for s in range(n_starts)
@@ -135,39 +146,40 @@ def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: in
     done = np.zeros(n_starts, dtype=bool)
     sizes = np.zeros((n_starts, k_eff))
     costs = np.zeros(n_starts)
+    sums_by_cluster = [F.sum(c).alias(c) for c in ("cnt", "cost", *(f"s{d}" for d in range(dims)))]
+    farthest = F.max_by(F.array(*[f"s{d}" for d in range(dims)]), "cost").alias("far")
     for _ in range(max_iter):
-        # One partial table per partition (starts x k rows); the driver adds them.
         active = ~done
-        partials = data.mapInArrow(_partial_sums_fn(centres, dims, active), schema).toArrow()
-        start = partials.column("start").to_numpy()
-        cluster = partials.column("cluster").to_numpy()
+        partials = data.mapInArrow(_partial_sums_fn(centres, dims, active), schema)
         cnt = np.zeros((n_starts, k_eff))
         cost = np.zeros((n_starts, k_eff))
-        sums = np.zeros((n_starts, k_eff, dims))
-        np.add.at(cnt, (start, cluster), partials.column("cnt").to_numpy())
-        np.add.at(cost, (start, cluster), partials.column("cost").to_numpy())
-        for d in range(dims):
-            np.add.at(sums[:, :, d], (start, cluster), partials.column(f"s{d}").to_numpy())
         new = centres.copy()
-        filled = (cnt > 0) & active[:, None]
-        new[filled] = sums[filled] / cnt[filled][:, None]
-        for st, c in zip(*np.nonzero(~filled & active[:, None])):
-            # An empty cluster restarts at the sample point farthest from its nearest centre.
-            far = ((sample[:, None, :] - new[st][None, :, :]) ** 2).sum(axis=2).min(axis=1).argmax()
-            new[st, c] = sample[far]
+        far = np.zeros((n_starts, dims))
+        for row in partials.groupBy("start", "cluster").agg(*sums_by_cluster, farthest).collect():
+            if row.cluster == k_eff:
+                far[row.start] = row.far
+                continue
+            cnt[row.start, row.cluster], cost[row.start, row.cluster] = row.cnt, row.cost
+            if row.cnt > 0 and active[row.start]:
+                new[row.start, row.cluster] = [row[f"s{d}"] / row.cnt for d in range(dims)]
+        empty = (cnt == 0) & active[:, None]
+        for start in np.flatnonzero(empty.any(axis=1)):
+            # One at a time: the next pass finds the farthest row from this one too.
+            new[start, empty[start].argmax()] = far[start]
         sizes[active] = cnt[active]
         costs[active] = cost[active].sum(axis=1)
         moved = (np.abs(new - centres) > TOL).any(axis=(1, 2))
-        finished = active & ~moved
+        finished = active & ~moved & ~empty.any(axis=1)
         # A finished start keeps the centres its members were assigned to; their
         # means are within TOL of them, and every member's centre is a nearest one.
         centres = np.where(finished[:, None, None], centres, new)
         done = done | finished
         if done.all():
             break
+    else:
+        raise RuntimeError(f"k-means has not settled after {max_iter} passes")
     best = int(np.argmin(costs))
-    keep = sizes[best] > 0
-    return centres[best][keep], sizes[best][keep], float(costs[best])
+    return centres[best], sizes[best], float(costs[best])
 
 
 def nearest_centre(centres: np.ndarray, cols=SCALED) -> tuple[Column, Column]:

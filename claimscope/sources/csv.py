@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.functions import parse_claim_date
+from claimscope.functions import parse_claim_date, parse_number
 from claimscope.schema import EXPORT_COLUMNS
 
+# Quoted values may hold line breaks, and quotes are doubled in them.
+QUOTING = {"multiLine": True, "escape": '"'}
+
 
 def read_claims_csv(spark: SparkSession, path: str, numeric=(), dates=("CLM_FROM_DT", "CLM_THRU_DT")) -> DataFrame:
     """Reads a claims CSV with a header, keeping codes as text.
@@ -20,13 +23,13 @@ def read_claims_csv(spark: SparkSession, path: str, numeric=(), dates=("CLM_FROM
     columns in ``dates`` become dates; the text ``NULL`` reads as missing.
     Columns are selected by their header names.
     """
-    df = spark.read.option("header", True).option("nullValue", "NULL").csv(path)
+    df = spark.read.options(header=True, nullValue="NULL", **QUOTING).csv(path)
     cols = []
     for c in df.columns:
         if c in dates:
             cols.append(parse_claim_date(c).alias(c))
         elif c in numeric:
-            cols.append(F.col(c).try_cast("double").alias(c))
+            cols.append(parse_number(c).alias(c))
         else:
             cols.append(F.col(c))
     return df.select(*cols)
@@ -34,7 +37,7 @@ def read_claims_csv(spark: SparkSession, path: str, numeric=(), dates=("CLM_FROM
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Reads a stage's CSV with a header and inferred column types."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.options(header=True, inferSchema=True, **QUOTING).csv(path)
 
 
 def name_export_columns(df: DataFrame) -> DataFrame:
@@ -51,13 +54,15 @@ def name_export_columns(df: DataFrame) -> DataFrame:
 
 def read_headerless_export(spark: SparkSession, path: str) -> DataFrame:
     """Reads a headerless 15-column CSV export with every column as text."""
-    raw = spark.read.option("header", False).csv(path)
+    raw = spark.read.options(header=False, **QUOTING).csv(path)
     return name_export_columns(raw)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as CSV with a header row at the new path ``path`` (an existing path is not replaced).
 
-    Values holding commas are quoted by the writer.
+    Text is kept exactly: spaces at both ends stay, and values with commas,
+    quotes or line breaks are quoted.
     """
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    df.write.mode("errorifexists").options(header=True, **exact).csv(path)

@@ -16,20 +16,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Tables with more scan splits are never dealt out anew before the work starts.
+SMALL_SPLITS = 4
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Reads the Parquet table ``name`` from the folder ``data_dir``.
 
-    With ``spread``, a table whose scan yields fewer partitions than the
-    cluster's parallelism (a small file written as one row group) is spread
-    round-robin over that many partitions, so row-level work before the first
-    shuffle is not left to a single task. Large tables already scan in many
-    splits and are read as they are. Use ``spread=False`` where row order
-    matters.
+    With ``spread``, a table of at most ``SMALL_SPLITS`` scan splits (a few
+    hundred MB) is spread round-robin over the cluster's cores, so row-level
+    work before the first shuffle is not left to a single task. Larger tables
+    are read as they are, however many cores there are. Use ``spread=False``
+    where row order matters.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread:
         target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        if df.rdd.getNumPartitions() <= min(SMALL_SPLITS, target - 1):
             df = df.repartition(target)
     return df
 

@@ -119,41 +119,42 @@ def provider_daily_counts_table(spark: SparkSession, log_path: str) -> DataFrame
 
 
 DELTA_SCHEMA = "PRVDR_NUM string, CLM_FROM_DT date, d_rows long, d_claims long"
-CLAIM_STATE_SCHEMA = "negative boolean, providers array<string>, days array<date>"
+CLAIM_STATE_SCHEMA = "negative boolean, providers array<string>, days array<date>, counts array<bigint>"
 
 
 def _daily_deltas(key, batches, state):
-    """Per claim id: +1 for each kept row with a provider and day, until a negative row arrives.
+    """Changes in kept rows per (provider, day) of one claim id, until a negative row arrives.
 
-    The claim's state remembers the (provider, day) of every row it has
-    counted; when a negative row arrives, however late, those rows are taken
-    back (-1) and the claim counts nothing more.
+    The claim's state remembers how many rows it has counted per provider and
+    day. When a negative row arrives, however late, what earlier triggers
+    counted is taken back, and the claim counts nothing more. Rows of the same
+    trigger were never counted, so they are not taken back.
     """
+    from collections import Counter
+
     import pandas as pd
 
-    negative, providers, days = False, [], []
+    negative, before = False, {}
     if state.exists:
-        negative, providers, days = state.get
-        providers, days = list(providers), list(days)
-    plus, minus = [], []
-    for pdf in batches:
-        if negative:
-            continue
-        if pdf[NEGATIVE].any():
-            minus = list(zip(providers, days))
-            negative, providers, days, plus = True, [], [], []
-            continue
-        for kept, p, d in zip(pdf[KEPT].tolist(), pdf["PRVDR_NUM"].tolist(), pdf["CLM_FROM_DT"].tolist()):
-            if kept and p is not None and d is not None and d == d:
-                plus.append((p, d))
-                providers.append(p)
-                days.append(d)
-    state.update((negative, providers, days))
-    if not plus and not minus:
+        negative, providers, days, counts = state.get
+        before = dict(zip(zip(providers, days), counts))
+    if negative:
+        for _ in batches:  # nothing counts any more
+            pass
         return
-    counted = 1 if key[0] is not None else 0
-    rows = [(p, d, 1, counted) for p, d in plus] + [(p, d, -1, -counted) for p, d in minus]
-    yield pd.DataFrame(rows, columns=["PRVDR_NUM", "CLM_FROM_DT", "d_rows", "d_claims"])
+    new = Counter()
+    for pdf in batches:
+        negative = negative or bool(pdf[NEGATIVE].any())
+        if not negative:
+            new.update((p, d) for kept, p, d in zip(pdf[KEPT].tolist(), pdf["PRVDR_NUM"].tolist(), pdf["CLM_FROM_DT"].tolist())
+                       if kept and p is not None and d is not None and d == d)
+    changes = {place: -n for place, n in before.items()} if negative else dict(new)
+    total = Counter() if negative else Counter(before) + new
+    state.update((negative, [p for p, _ in total], [d for _, d in total], list(total.values())))
+    if changes:
+        counted = 1 if key[0] is not None else 0
+        yield pd.DataFrame([(p, d, n, n * counted) for (p, d), n in changes.items()],
+                           columns=["PRVDR_NUM", "CLM_FROM_DT", "d_rows", "d_claims"])
 
 
 def start_provider_daily_counts(raw_stream: DataFrame, delta_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

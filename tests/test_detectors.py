@@ -120,6 +120,20 @@ def test_kmeans_with_few_distinct_points(spark):
     assert len(centres) == 3 and sorted(sizes) == [20, 20, 20]
 
 
+def test_kmeans_finds_rare_points_among_many_rows(spark):
+    # Three common points, then seven that only the last rows hold.
+    common = spark.range(60_000).selectExpr("id AS row", "id % 3 AS point")
+    rare = spark.range(7).selectExpr("60000 + id AS row", "10 * (id + 1) AS point")
+    points = common.union(rare).selectExpr(*(f"cast(point AS double) * {i + 1} AS {c}" for i, c in enumerate(clustering.SCALED)))
+    centres, sizes, _ = clustering.kmeans_fit(points, k=8, n_starts=3)
+    assert len(centres) == 8 and min(sizes) > 0 and sum(sizes) == 60_007
+
+
+def test_kmeans_that_does_not_settle_is_an_error(spark):
+    with pytest.raises(RuntimeError):
+        clustering.kmeans_fit(model_frame(spark, blobs(n=500, outliers=0)), k=8, n_starts=1, max_iter=0)
+
+
 def test_cblof_scores_far_points_highest(spark):
     x = blobs(n=500, outliers=5)
     frame = model_frame(spark, x)

@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from claimscope.functions import parse_claim_date, parse_number
 from claimscope.operators.cleaning import type_export
 from claimscope.schema import EXPORT_COLUMNS
 from claimscope.sources import csv, tables
@@ -42,6 +43,22 @@ def test_claims_csv_keeps_codes_as_text(spark, tmp_path):
     assert rows[1]["CLM_DRG_CD"] is None and rows[1]["CLM_PMT_AMT"] is None
 
 
+def test_csv_keeps_text_exactly(spark, tmp_path):
+    texts = ["V12 ", "  lead", 'a "quoted" word', "two\nlines", "comma, here", "", None, "back\\slash"]
+    out = str(tmp_path / "texts")
+    csv.write_csv(spark.createDataFrame(list(enumerate(texts)), "id int, code string"), out)
+    rows = csv.read_claims_csv(spark, out, numeric=("id",), dates=()).orderBy("id").collect()
+    assert [r["code"] for r in rows] == texts
+
+
+def test_only_whole_texts_are_numbers_and_dates(spark):
+    texts = ["4000", " 4000.5 ", "4000\n", "20080105", "2008-01-05", "-20080105", "2008-1-5", "20080105\n", "120080105"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t").alias("n"), parse_claim_date("t").alias("d")).collect()
+    assert [r["n"] for r in rows[:3]] == [4000.0, 4000.5, None]
+    day = datetime.date(2008, 1, 5)
+    assert [r["d"] for r in rows[3:]] == [day, day, None, None, None, None]
+
+
 def test_write_csv_then_read_inferred(spark, tmp_path):
     df = spark.createDataFrame([("a, b", 1.5), ("c", 2.0)], "antecedents string, lift double")
     out = str(tmp_path / "rules")

@@ -50,6 +50,16 @@ def test_daily_counts_take_back_a_late_negative_claim(spark, tmp_path):
     assert got == want
 
 
+def test_daily_counts_of_a_claim_that_spans_batches(spark, tmp_path):
+    # More rows than an Arrow batch holds, and the negative one last: the claim was never counted, so nothing is taken back.
+    day = {"PRVDR_NUM": "P", "CLM_FROM_DT": "20080101", "AT_PHYSN_NPI": "A"}
+    rows = [{"CLM_ID": "1", "CLM_PMT_AMT": "100", **day}] * 12_000 + [{"CLM_ID": "1", "CLM_PMT_AMT": "-1", **day}]
+    rows += [{"CLM_ID": str(i), "CLM_PMT_AMT": "5", **day} for i in (2, 2, 2, 2, 3)]
+    raw(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/landing/s0")
+    stream.start_provider_daily_counts(stream.read_landing(spark, f"{tmp_path}/landing/*"), f"{tmp_path}/deltas", f"{tmp_path}/ckpt").awaitTermination()
+    assert [r["claim_ct"] for r in stream.provider_daily_counts_from_deltas(spark, f"{tmp_path}/deltas").collect()] == [5]
+
+
 def test_quality_profile_keeps_running_totals(spark, tmp_path):
     everything = run_twice(spark, tmp_path, lambda s, r: stream.start_quality_profile(s, f"{r}/profile", f"{r}/ckpt"))
     from claimscope.operators.quality import quality_profile
