@@ -12,7 +12,6 @@ import heapq
 import json
 import unicodedata
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.text import PieceCache, column_function, ship_file, utf8_values
+from claimscope.llm.text import PieceCache, column_function, held, ship_file, utf8_values
 
 #: The words that the vocabulary was built on, in lower-cased text; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -129,11 +128,6 @@ class WordBpe:
         return b"".join([p[0] for p in pairs]), b" ".join([p[1] for p in pairs if p[1]])
 
 
-@lru_cache(maxsize=2)
-def word_bpe(file: bytes) -> WordBpe:
-    return WordBpe(file)
-
-
 def bpe_round_trip(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     """Token ids of each text under the word-level ``vocabulary`` file, and the text decoded from them.
 
@@ -144,7 +138,7 @@ def bpe_round_trip(spark: SparkSession, text: Column, vocabulary: str) -> Column
 
     @column_function(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = word_bpe(shipped.value)
+        bpe = held(WordBpe, shipped.value)
         ids, lengths, decoded = [], [0], []
         for value in utf8_values(texts):
             packed, plain = bpe.encode_and_decode(value)

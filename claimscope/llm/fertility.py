@@ -7,7 +7,6 @@ is usual for the language.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.text import PieceCache, column_function, ship_file, utf8_values
+from claimscope.llm.text import PieceCache, column_function, held, ship_file, utf8_values
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = {
@@ -55,11 +54,6 @@ class Vocabulary:
         return int(total), float(times[self.spelled].sum() / total), float(-(share * np.log2(share)).sum())
 
 
-@lru_cache(maxsize=2)
-def vocabulary_of(file: bytes) -> Vocabulary:
-    return Vocabulary(file)
-
-
 def repeated_words(codes: np.ndarray, distinct: int) -> int:
     """Words that lie in a window of three which the text holds more than once; ``codes`` numbers the words."""
     if len(codes) < 4:
@@ -98,7 +92,7 @@ def text_measures(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     @column_function("struct<" + ", ".join(f"{k}: {v}" for k, v in MEASURES.items()) + ">")
     def measure(texts: pa.Array) -> pa.Array:
-        model = vocabulary_of(shipped.value)
+        model = held(Vocabulary, shipped.value)
         columns = zip(*(measure_text(t, model) for t in utf8_values(texts))) if len(texts) else [[]] * len(MEASURES)
         kinds = {"long": pa.int64(), "double": pa.float64()}
         return pa.StructArray.from_arrays([pa.array(c, kinds[k]) for c, k in zip(columns, MEASURES.values())], list(MEASURES))

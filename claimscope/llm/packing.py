@@ -13,7 +13,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from claimscope.llm.bpe import byte_symbols
-from claimscope.llm.text import PieceCache, ship_file, ship_package, utf8_values
+from claimscope.llm.text import PieceCache, held, ship_file, ship_package, utf8_values
 
 #: The split pattern of byte-level vocabularies; a word keeps the space before it.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -57,11 +56,6 @@ class ByteBpe:
         return self._ids(pieces[0]) + b"".join(map(self.after_space.__getitem__, pieces[1:]))
 
 
-@lru_cache(maxsize=2)
-def byte_bpe(file: bytes) -> ByteBpe:
-    return ByteBpe(file)
-
-
 def cut_lengths(length: int, capacity: int, slack: float = SLACK) -> Iterator[int]:
     """Cuts ``length`` tokens into pieces that each leave at most ``slack`` of a whole fraction of ``capacity`` empty."""
     while length:
@@ -130,7 +124,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
     ])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, packer = byte_bpe(shipped.value), HarmonicPacker(capacity)
+        bpe, packer = held(ByteBpe, shipped.value), HarmonicPacker(capacity)
         first = TaskContext.get().partitionId() << 36
         kind = None
 

@@ -47,6 +47,18 @@ def ship_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+_HELD: dict[tuple, object] = {}
+
+
+def held(build: Callable, *content):
+    """``build(*content)``, kept in this worker between tasks until another model is asked for, so that memories don't add up."""
+    key = build, *content
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = build(*content)
+    return _HELD[key]
+
+
 _SHIPPED: set[str] = set()
 
 

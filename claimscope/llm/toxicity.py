@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.text import PieceCache, column_function, utf8_values
+from claimscope.llm.text import PieceCache, column_function, held, utf8_values
 
 #: Labelled texts of each class that a fit takes at most, those with the smallest hashes.
 FIT_TEXTS = 3000
@@ -145,19 +145,8 @@ def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
 
     @column_function("double")
     def score(texts: pa.Array) -> pa.Array:
-        scorer = scorer_of(shipped.value)
+        scorer = held(WindowScorer, ToxicityModel(*shipped.value))
         saved = np.array([scorer.most_saved(t) for t in utf8_values(texts)], float)
         return pa.array(score_of(saved, shipped.value[2]))
 
     return score(text)
-
-
-_SCORERS: dict[tuple, WindowScorer] = {}
-
-
-def scorer_of(model: tuple) -> WindowScorer:
-    """The worker's scorer for ``model``; one is kept."""
-    if model not in _SCORERS:
-        _SCORERS.clear()
-        _SCORERS[model] = WindowScorer(ToxicityModel(*model))
-    return _SCORERS[model]
