@@ -30,8 +30,8 @@ NEW_WORD = re.compile(r" (?=\S)")
 WIDE_SPACE = re.compile(r" (?!\S)")
 #: A piece is cut if it would leave more than this share of its slot empty.
 SLACK = 0.06
-#: Pieces put out at a time.
-ROWS_OUT = 20_000
+#: Pieces put out at a time, each of up to a sequence's length.
+ROWS_OUT = 2_000
 
 
 class ByteBpe:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 #: Longer pieces of text are encoded each time instead of being remembered.
 LONGEST_CACHED = 64
-#: Entries a worker remembers before it starts anew; keeps a cache under about 150 MB.
-CACHE_ENTRIES = 300_000
+#: Entries a worker remembers before it starts anew; keeps a cache under about 50 MB.
+CACHE_ENTRIES = 150_000
+#: Rows are sent to Python in batches of so many bytes, unless the session sets a limit itself: texts can be long.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def utf8_values(column: pa.Array) -> Iterator[bytes]:
@@ -63,8 +65,10 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Sends this package to the session's Python workers, once; they may not have it on their path."""
+    """Sends this package to the session's Python workers, once; they may not have it on their path. Also keeps their batches small."""
     top = Path(__file__).resolve().parents[1]
+    if BATCH_LIMIT not in {k for k, _ in spark.sparkContext.getConf().getAll()}:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     if spark.sparkContext.applicationId in _SHIPPED or not top.is_dir():
         return
     archive = os.path.join(tempfile.mkdtemp(prefix="claimscope-package-"), f"{top.name}.zip")
