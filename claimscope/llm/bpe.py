@@ -24,6 +24,8 @@ from claimscope.llm.text import PieceCache, column_function, held, ship_file, ut
 #: The words that the vocabulary was built on, in lower-cased text; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WORD_END = "</w>"
+#: Marks that often follow a word; as a run they are one word of their own.
+CLOSING = b".,;:!?"
 ENCODED = "struct<ids: array<int>, decoded: string>"
 
 
@@ -91,6 +93,8 @@ class WordBpe:
         self.last = [vocab[c + WORD_END] for c in byte_symbols()]
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.marks = {s[0] for s in self.special}
+        if any(mark.encode() in CLOSING for mark in self.marks):
+            raise ValueError("a special token begins with a closing mark")
         self.words = PieceCache(self._word)
         self.chunks = PieceCache(self._chunk)
 
@@ -110,6 +114,11 @@ class WordBpe:
         """A piece of text without ASCII white space: its special tokens, and the words between them."""
         if chunk.isalpha():  # ASCII letters only
             return self.words[chunk.lower()]
+        letters = chunk.rstrip(CLOSING)
+        if letters.isalpha():
+            ids, plain = self.words[letters.lower()]
+            end_ids, end_plain = self.words[chunk[len(letters):]]
+            return ids + end_ids, plain + b" " + end_plain
         found = []
         text = chunk.decode()
         for part in [text] if self.marks.isdisjoint(text) else self.find_special.split(text):

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 #: Longer pieces of text are encoded each time instead of being remembered.
 LONGEST_CACHED = 64
-#: Entries a worker remembers before it starts anew; keeps a cache under about 50 MB.
-CACHE_ENTRIES = 150_000
+#: Entries of a cache's newer half; keeps a cache under about 70 MB.
+CACHE_ENTRIES = 120_000
 #: Rows are sent to Python in batches of so many bytes, unless the session sets a limit itself: texts can be long.
 BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
@@ -28,16 +28,22 @@ def utf8_values(column: pa.Array) -> Iterator[bytes]:
 
 
 class PieceCache(dict):
-    """Remembers what ``encode`` returned for short pieces of text; bounded, and exact whatever it forgets."""
+    """Remembers what ``encode`` returned for short pieces of text; bounded, and exact whatever it forgets.
+
+    When the newer half is full it becomes the older half, and what was not asked for since the last time is forgotten.
+    """
 
     def __init__(self, encode: Callable, entries: int = CACHE_ENTRIES):
         super().__init__()
-        self.encode, self.entries = encode, entries
+        self.encode, self.entries, self.older = encode, entries, {}
 
     def __missing__(self, piece):
-        value = self.encode(piece)
+        value = self.older.get(piece)
+        if value is None:
+            value = self.encode(piece)
         if len(piece) <= LONGEST_CACHED:
             if len(self) >= self.entries:
+                self.older = dict(self)
                 self.clear()
             self[piece] = value
         return value
