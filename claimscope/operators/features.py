@@ -19,10 +19,13 @@ be split by AQE; small group tables are broadcast after a size check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.operators.stats import broadcast_if_small, keep_cached, lookup_join
+from claimscope.operators.cleaning import fill_null_keys
+from claimscope.operators.stats import DEFAULT_BROADCAST_ROWS, broadcast_if_small, keep_cached, lookup_join
 from claimscope.schema import FEATURE_COLUMNS, FEATURE_ID_COLUMNS, LABEL_COLUMNS
 
 PAY, STAY, DRG = "CLM_PMT_AMT", "CLM_UTLZTN_DAY_CNT", "CLM_DRG_CD"
@@ -58,23 +61,22 @@ def _zscore(x: str, mean: str, sd: str):
     return F.coalesce(F.try_divide(F.col(x) - F.col(mean), F.col(sd)), F.lit(0.0))
 
 
-def add_drg_zscores(df: DataFrame, by: str = DRG, exclude_groups=()) -> DataFrame:
-    """Adds payment_zscore_in_drg and los_zscore_in_drg (0 when the score is undefined).
+def add_drg_zscores(df: DataFrame, by: str = DRG, no_payment_peers: Sequence[str] = (), only: str | None = None) -> DataFrame:
+    """Adds payment_zscore_in_drg and los_zscore_in_drg, or ``only`` one of them (0 when the score is undefined).
 
-    Groups listed in ``exclude_groups`` get no statistics (score 0); the other
-    groups' scores do not change, since each group uses only its own rows.
+    Groups listed in ``no_payment_peers`` have no payment statistics (payment
+    score 0). No other score changes, since each group uses only its own rows.
     """
-    stats = drg_peer_stats(df.where(~F.col(by).isin(list(exclude_groups))) if exclude_groups else df, by)
-    stats = broadcast_if_small(
-        stats.select(by, "payment_mean", "payment_sd", "stay_mean", "stay_sd")
-    )
-    joined = df.join(stats, on=by, how="left")
-    return joined.withColumns(
-        {
-            "payment_zscore_in_drg": _zscore(PAY, "payment_mean", "payment_sd"),
-            "los_zscore_in_drg": _zscore(STAY, "stay_mean", "stay_sd"),
-        }
-    ).drop("payment_mean", "payment_sd", "stay_mean", "stay_sd")
+    stats = drg_peer_stats(df, by).select(by, "payment_mean", "payment_sd", "stay_mean", "stay_sd")
+    if no_payment_peers:
+        stats = stats.withColumn("payment_sd", F.when(~F.col(by).isin(list(no_payment_peers)), F.col("payment_sd")))
+    joined = df.join(broadcast_if_small(stats), on=by, how="left")
+    scores = {
+        "payment_zscore_in_drg": _zscore(PAY, "payment_mean", "payment_sd"),
+        "los_zscore_in_drg": _zscore(STAY, "stay_mean", "stay_sd"),
+    }
+    wanted = {only: scores[only]} if only else scores
+    return joined.withColumns(wanted).drop("payment_mean", "payment_sd", "stay_mean", "stay_sd")
 
 
 def payment_per_los_expr():
@@ -158,40 +160,36 @@ def add_duplicate_count(df: DataFrame, days: int = DUPLICATE_WINDOW_DAYS) -> Dat
     )
 
 
-def with_claim_features(claims: DataFrame) -> DataFrame:
+def with_claim_features(
+    claims: DataFrame, no_payment_peers: Sequence[str] = (), max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """All input columns plus the seven features; the filled keys read 'Unknown' where NULL.
 
     Every group table is aggregated from the input itself (not from rows that
-    already carry other joins), then the tables are joined to the rows: small
-    ones broadcast after a size check, large ones by a shuffle on their key
-    with their hot keys (a provider-day or physician pair holding a large share
-    of the rows) broadcast instead.
+    already carry other joins), then the tables are joined to the rows, which
+    are read once: small tables are broadcast after a size check, large ones
+    shuffled on their key with hot keys (a provider-day or physician pair
+    holding a large share of the rows) dealt over several tasks. DRGs in
+    ``no_payment_peers`` have a payment z-score of 0.
     """
-    stats = broadcast_if_small(
-        drg_peer_stats(claims).select(DRG, "payment_mean", "payment_sd", "stay_mean", "stay_sd")
-    )
     daily = provider_daily_counts(claims).withColumnRenamed("claim_ct", "provider_daily_claim_ct")
-    filled = claims.na.fill("Unknown", subset=FILLED_KEYS)
+    filled = fill_null_keys(claims, FILLED_KEYS)
     pairs = physician_pair_stats(filled).select(
         AT, OP, F.col("concentration").alias("physician_pair_concentration"), F.col("pair_ct").alias("_w")
     )
     cells = duplicate_cells(filled).select(
         PATIENT, DIAGNOSIS, DRG, START, (F.col("window_ct") - 1).alias("patient_dx_drg_dup_ct"), F.col("day_ct").alias("_w")
     )
-    df = claims.join(stats, on=DRG, how="left").withColumns(
-        {
-            "payment_zscore_in_drg": _zscore(PAY, "payment_mean", "payment_sd"),
-            "los_zscore_in_drg": _zscore(STAY, "stay_mean", "stay_sd"),
-            "payment_per_los": payment_per_los_expr(),
-        }
-    ).drop("payment_mean", "payment_sd", "stay_mean", "stay_sd")
     total = claims.count()
-    df = lookup_join(df, daily.withColumn("_w", F.col("provider_daily_claim_ct")), [PROVIDER, START], "_w", total).drop("_w")
-    df = df.na.fill("Unknown", subset=FILLED_KEYS)
-    df = lookup_join(df, pairs, [AT, OP], "_w", total).drop("_w").withColumn(
-        "same_at_op_physician", (F.col(AT) == F.col(OP)).cast("int")
-    )
-    df = lookup_join(df, cells, [PATIENT, DIAGNOSIS, DRG, START], "_w", total).drop("_w")
+
+    def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        return lookup_join(rows, table, keys, "_w", total, max_broadcast_rows=max_broadcast_rows).drop("_w")
+
+    df = payment_per_los(add_drg_zscores(claims, no_payment_peers=no_payment_peers))
+    df = look_up(df, daily.withColumn("_w", F.col("provider_daily_claim_ct")), [PROVIDER, START])
+    df = look_up(fill_null_keys(df, FILLED_KEYS), pairs, [AT, OP])
+    df = df.withColumn("same_at_op_physician", (F.col(AT) == F.col(OP)).cast("int"))
+    df = look_up(df, cells, [PATIENT, DIAGNOSIS, DRG, START])
     return df.withColumns(
         {
             "provider_daily_claim_ct": F.col("provider_daily_claim_ct").cast("long"),
@@ -200,10 +198,27 @@ def with_claim_features(claims: DataFrame) -> DataFrame:
     )
 
 
-def claim_features(claims: DataFrame) -> DataFrame:
-    """The feature table: 8 identifying columns, 7 features, then labels when present."""
+def claim_features(claims: DataFrame, **options) -> DataFrame:
+    """The feature table: 8 identifying columns, 7 features, then labels when present.
+
+    ``options`` go to ``with_claim_features``.
+    """
     labels = [c for c in LABEL_COLUMNS if c in claims.columns]
-    return with_claim_features(claims).select(*FEATURE_ID_COLUMNS, *FEATURE_COLUMNS, *labels)
+    return with_claim_features(claims, **options).select(*FEATURE_ID_COLUMNS, *FEATURE_COLUMNS, *labels)
+
+
+def provider_velocity_outliers(claims: DataFrame, least_zscore: float = 3.0) -> DataFrame:
+    """Provider-days whose claim count is at least ``least_zscore`` deviations above the provider's daily mean.
+
+    Mean and sample deviation are over the provider's days with a row. The
+    window holds one row per calendar day of a provider, however busy it is.
+    """
+    own = Window.partitionBy(PROVIDER)
+    days = provider_daily_counts(claims).withColumns(
+        {"mean_ct": F.avg("claim_ct").over(own), "sd_ct": F.nullif(F.stddev_samp("claim_ct").over(own), F.lit(0.0))}
+    )
+    score = (F.col("claim_ct") - F.col("mean_ct")) / F.col("sd_ct")
+    return days.withColumn("velocity_zscore", score).where(F.col("velocity_zscore") >= least_zscore)
 
 
 def duplicate_billing_candidates(claims: DataFrame) -> DataFrame:
@@ -230,21 +245,14 @@ def peer_stats(df: DataFrame, value: str, by: str = DRG) -> DataFrame:
     return df.join(broadcast_if_small(stats), on=by, how="left")
 
 
-def _peer_zscore(df: DataFrame, value: str, name: str, by: str) -> DataFrame:
-    out = peer_stats(df, value, by)
-    return out.withColumn(name, _zscore(value, f"{value}_peer_mean", f"{value}_peer_sd")).drop(
-        f"{value}_peer_mean", f"{value}_peer_sd"
-    )
-
-
 def payment_zscore_in_drg(df: DataFrame, by: str = DRG) -> DataFrame:
     """Adds payment_zscore_in_drg: (payment - DRG mean) / DRG sample deviation, 0 when undefined."""
-    return _peer_zscore(df, PAY, "payment_zscore_in_drg", by)
+    return add_drg_zscores(df, by, only="payment_zscore_in_drg")
 
 
 def los_zscore_in_drg(df: DataFrame, by: str = DRG) -> DataFrame:
     """Adds los_zscore_in_drg, the same score for the length of stay."""
-    return _peer_zscore(df, STAY, "los_zscore_in_drg", by)
+    return add_drg_zscores(df, by, only="los_zscore_in_drg")
 
 
 def payment_per_los(df: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -63,25 +65,26 @@ def lookup_join(
     """Left-joins ``rows`` to ``table`` (one row per key), safe against hot keys.
 
     ``weight`` in ``table`` is how many of the ``total`` rows carry the key. A
-    table within ``max_broadcast_rows`` is broadcast. A larger one is split: its
-    hot keys (weight at least ``hot_share`` of the rows, so at most
-    ``1 / hot_share`` of them) are broadcast to the rows that carry them, and
-    only the remaining rows go through a shuffle join, so no task receives a
-    hot key's rows all at once.
+    table within ``max_broadcast_rows`` is broadcast. Beyond it both sides are
+    shuffled, and the rows of a hot key are dealt over several pieces by a hash
+    of the row, each with its own copy of the key's entry, so that no piece
+    holds more than about ``hot_share`` of the rows. ``rows`` is read once. Rows
+    without a key are dealt out likewise.
     """
     table = table.persist(StorageLevel.MEMORY_AND_DISK)
     _PERSISTED.append(table)
     if table.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(table), list(keys), "left")
-    is_hot = F.col(weight) >= F.lit(hot_share * total)
-    hot = table.where(is_hot)
-    marks = hot.select(*keys).withColumn("_hot_key", F.lit(True))
-    tagged = rows.join(F.broadcast(marks), list(keys), "left")
-    hot_rows = tagged.where(F.col("_hot_key")).drop("_hot_key").join(F.broadcast(hot), list(keys), "left")
-    cold_rows = tagged.where(F.col("_hot_key").isNull()).drop("_hot_key").join(
-        table.where(~is_hot), list(keys), "left"
+    pieces = F.ceil(F.col(weight) / F.lit(hot_share * total)).cast("int")
+    dealt = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.greatest(pieces, F.lit(1)) - 1)))
+    # Weights sum to the total, so there are at most 1 / hot_share hot keys.
+    hot = table.where(pieces > 1).select(*keys, pieces.alias("_pieces"))
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    spread = F.coalesce(F.col("_pieces"), F.when(no_key, F.lit(math.ceil(1 / hot_share))), F.lit(1))
+    tagged = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_piece", F.pmod(F.xxhash64(*rows.columns), spread).cast("int")
     )
-    return hot_rows.unionByName(cold_rows)
+    return tagged.join(dealt, [*keys, "_piece"], "left").drop("_piece", "_pieces")
 
 
 def _in_bracket(v: Column, lo: float | None, hi: float | None) -> Column:

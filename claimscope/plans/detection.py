@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators import clustering, summaries, validation, voting
+from claimscope.operators.features import claim_features
 from claimscope.operators.detectors import (
     add_cblof, add_ecod, add_flag, add_isolation_forest, add_ocsvm, finish_isolation_forest, fit_kmeans,
 )
@@ -24,9 +25,10 @@ from claimscope.operators.model_inputs import (
 from claimscope.plans.client_export import export_features
 from claimscope.plans.common import Run, labelled_claims
 from claimscope.plans.labelled import labelled_features
-from claimscope.plans.raw_claims import raw_features
+from claimscope.plans.raw_claims import cleaned, raw_features
 from claimscope.schema import LABEL_COLUMNS, MODELS
-from claimscope.sources.tables import finished_copy
+from claimscope.sources.tables import finished_copy, spread_small
+
 
 def stage(run: Run, name: str, build) -> DataFrame:
     """Reads stage ``name`` if a finished copy exists in the run folder, else builds and writes it."""
@@ -43,8 +45,7 @@ def model_inputs(features: DataFrame, run: Run) -> tuple[DataFrame, int]:
         with_ids = features.withColumn(ROW_ID, F.monotonically_increasing_id())
         inputs = add_model_inputs(with_ids)
         _, means, sds = scaling_constants(inputs)
-        parts = max(features.sparkSession.sparkContext.defaultParallelism, 1)
-        return add_standardized(inputs, means, sds).repartition(parts)
+        return spread_small(add_standardized(inputs, means, sds))
 
     inputs = stage(run, "model_inputs", build)
     n_fit = inputs.where(F.col(FIT)).count()
@@ -264,6 +265,19 @@ def raw_referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drg000_excluded_referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-data referral list without a payment peer group for the unassigned DRG 000, whose payments are mostly zero.
+
+    Seeds are those of ``raw_referral_list``, so the two lists differ by the exclusion only.
+    """
+    run, clean = cleaned(spark, data_dir, "drg000_excluded_referral_list")
+    scored = score_claims(run.write(claim_features(clean, no_payment_peers=["000"]), "claim_features"), run)
+    return voting.referral_list(scored).select(
+        "CLM_ID", "DESYNPUF_ID", "PRVDR_NUM", "CLM_DRG_CD", "CLM_PMT_AMT", "payment_zscore_in_drg",
+        *[f"{m}_is_fraud" for m in MODELS], voting.AGREEMENT,
+    )
+
+
 def export_referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client-export claims flagged by at least three detectors."""
     run = Run(spark, "export_referral_list")

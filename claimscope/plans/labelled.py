@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators import features, validation, voting
+from claimscope.operators.physician_groups import physician_groups
 from claimscope.plans.common import Run, labelled_claims, top_k
 from claimscope.schema import FEATURE_COLUMNS
 
@@ -74,6 +75,12 @@ def exclusive_physician_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("AT_PHYSN_NPI", "OP_PHYSN_NPI", "pair_ct", "attending_ct", "operating_ct")
 
 
+def physician_ring_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each physician's closed group: all whom a chain of shared claims connects, with the group's size and claims."""
+    run = Run(spark, "physician_ring_groups")
+    return run.write(physician_groups(labelled_claims(spark, data_dir), run.path("links")), "physician_groups")
+
+
 def duplicate_billing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims with another claim of the same patient, diagnosis and DRG within five days."""
     run = Run(spark, "duplicate_billing_candidates")

@@ -587,6 +587,37 @@ SELECT CLM_ID, DESYNPUF_ID, PRVDR_NUM, CLM_DRG_CD, CLM_PMT_AMT, payment_zscore_i
 WHERE payment_zscore_in_drg >= 3 AND CLM_DRG_CD NOT IN ('000', 'Unknown')"""
 
 
+PROVIDER_VELOCITY_OUTLIERS = f"""
+WITH {CLEAN_CLAIMS_CTE},
+daily AS (
+  SELECT PRVDR_NUM, CLM_FROM_DT, CAST(count(CLM_ID) AS BIGINT) AS claim_ct
+  FROM claims WHERE PRVDR_NUM IS NOT NULL AND CLM_FROM_DT IS NOT NULL GROUP BY 1, 2
+),
+scored AS (
+  SELECT *, avg(claim_ct) OVER own AS mean_ct, stddev_samp(claim_ct) OVER own AS sd_ct
+  FROM daily WINDOW own AS (PARTITION BY PRVDR_NUM)
+)
+SELECT *, (claim_ct - mean_ct) / sd_ct AS velocity_zscore FROM scored
+WHERE sd_ct > 0 AND (claim_ct - mean_ct) / sd_ct >= 3"""
+
+
+# Every physician reaches the members of the group; the smallest one reached names it.
+PHYSICIAN_RING_GROUPS = """
+WITH RECURSIVE links AS (
+  SELECT AT_PHYSN_NPI AS a, OP_PHYSN_NPI AS b FROM synthetic_claims
+  WHERE AT_PHYSN_NPI <> OP_PHYSN_NPI AND AT_PHYSN_NPI NOT IN ('', 'Unknown') AND OP_PHYSN_NPI NOT IN ('', 'Unknown')
+),
+edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reached AS (
+  SELECT a AS physician, b AS other FROM edges
+  UNION
+  SELECT r.physician, e.b FROM reached r JOIN edges e ON r.other = e.a
+),
+members AS (SELECT physician, min(other) AS group_id, count(*) AS group_physicians FROM reached GROUP BY 1),
+volumes AS (SELECT group_id, count(*) AS group_claims FROM links JOIN members ON a = physician GROUP BY 1)
+SELECT physician, group_id, group_physicians, group_claims FROM members JOIN volumes USING (group_id)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL, for every job whose result is fixed by its inputs."""
     return {
@@ -604,6 +635,7 @@ def reference_sql() -> dict[str, str]:
         "raw_duplicate_billing_candidates": RAW_DUPLICATE_BILLING_CANDIDATES,
         "raw_top_payment_outliers_in_drg": RAW_TOP_PAYMENT_OUTLIERS_IN_DRG,
         "raw_exclusive_physician_pairs": RAW_EXCLUSIVE_PHYSICIAN_PAIRS,
+        "provider_velocity_outliers": PROVIDER_VELOCITY_OUTLIERS,
         "export_typed_claims": EXPORT_TYPED_CLAIMS,
         "export_claim_features": EXPORT_CLAIM_FEATURES,
         "export_association_rules": EXPORT_ASSOCIATION_RULES,
@@ -617,6 +649,7 @@ def reference_sql() -> dict[str, str]:
         "top_stay_outliers_in_drg": TOP_STAY_OUTLIERS_IN_DRG,
         "provider_daily_claim_counts": PROVIDER_DAILY_CLAIM_COUNTS,
         "physician_pair_stats": PHYSICIAN_PAIR_STATS,
+        "physician_ring_groups": PHYSICIAN_RING_GROUPS,
         "exclusive_physician_pairs": EXCLUSIVE_PHYSICIAN_PAIRS,
         "duplicate_billing_candidates": DUPLICATE_BILLING_CANDIDATES,
         "pattern_feature_means": PATTERN_FEATURE_MEANS,

@@ -150,6 +150,12 @@ def raw_top_payment_outliers_in_drg(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def provider_velocity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a provider billed far more clean claims than on its other days."""
+    run, clean = cleaned(spark, data_dir, "provider_velocity_outliers")
+    return run.write(features.provider_velocity_outliers(clean), "provider_velocity_outliers")
+
+
 def raw_exclusive_physician_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attending-operating pairs in the cleaned raw claims that hold all of one physician's volume in that role."""
     run, clean = cleaned(spark, data_dir, "raw_exclusive_physician_pairs")

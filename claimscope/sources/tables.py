@@ -8,7 +8,6 @@ under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -30,11 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     where row order matters.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() <= min(SMALL_SPLITS, target - 1):
-            df = df.repartition(target)
-    return df
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Deals a table of at most ``SMALL_SPLITS`` partitions over the cluster's cores; others keep their partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() <= min(SMALL_SPLITS, target - 1) else df
 
 
 def scan_claims(spark: SparkSession, source: str) -> DataFrame:
@@ -118,9 +119,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def ensure_dir(path: str) -> None:
-    """Creates a local folder (used only for ``file:`` and plain paths)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from claimscope.operators import cleaning, features, quality, rules, summaries, validation, voting
 from claimscope.operators.clustering import large_clusters
 from claimscope.operators.model_inputs import add_model_inputs, add_standardized, input_scaling
+from claimscope.operators.physician_groups import physician_groups
 from claimscope.operators.stats import exact_percentiles, flag_by_contamination
 from claimscope.schema import RAW_COLUMNS, CLEAN_SCHEMA
+from claimscope.sources.tables import new_run_dir
 
 D = datetime.date
 
@@ -100,6 +102,38 @@ def test_payment_zscore_cases(spark):
     assert out["b"] == 0 and out["c0"] == 0 and out["d"] == 0 and out["e"] == 0
 
 
+def test_groups_without_payment_peers_keep_their_stay_score(spark, sf0001):
+    claims = spark.read.parquet(f"{sf0001}/synthetic_claims.parquet")
+    usual = {r["CLM_ID"]: r for r in features.claim_features(claims).collect()}
+    moved = 0
+    for r in features.claim_features(claims, no_payment_peers=["000"]).collect():
+        before = usual[r["CLM_ID"]]
+        unassigned = r["CLM_DRG_CD"] == "000"
+        assert r["payment_zscore_in_drg"] == pytest.approx(0 if unassigned else before["payment_zscore_in_drg"])
+        assert r["los_zscore_in_drg"] == pytest.approx(before["los_zscore_in_drg"])
+        moved += unassigned and before["payment_zscore_in_drg"] != 0
+    assert moved
+
+
+def test_velocity_outlier_is_judged_by_the_providers_own_days(spark):
+    days = [("p", datetime.date(2008, 1, 1) + datetime.timedelta(d), 1) for d in range(20)]
+    days += [("p", datetime.date(2008, 3, 1), 9), ("q", datetime.date(2008, 3, 1), 50), ("r", datetime.date(2008, 3, 1), 2), ("r", datetime.date(2008, 3, 2), 2)]
+    rows = [(p, day, f"{p}{day}{i}") for p, day, n in days for i in range(n)] + [("q", None, "x"), (None, datetime.date(2008, 3, 1), "y")]
+    (found,) = features.provider_velocity_outliers(spark.createDataFrame(rows, "PRVDR_NUM string, CLM_FROM_DT date, CLM_ID string")).collect()
+    counts = [1] * 20 + [9]
+    assert (found["PRVDR_NUM"], found["claim_ct"]) == ("p", 9)
+    assert found["velocity_zscore"] == pytest.approx((9 - np.mean(counts)) / np.std(counts, ddof=1))
+
+
+def test_physician_groups_follow_chains_of_claims(spark):
+    chain = [(f"c{i:02}", f"c{i + 1:02}") for i in range(30)]
+    rows = [*chain, ("b", "a"), ("a", "b"), ("a", "a"), ("z", "Unknown"), ("z", ""), (None, "z"), ("hub", "spoke1"), ("spoke2", "hub")]
+    claims = spark.createDataFrame(rows, "AT_PHYSN_NPI string, OP_PHYSN_NPI string")
+    found = {r[0]: tuple(r)[1:] for r in physician_groups(claims, new_run_dir(spark, "physician-groups")).collect()}
+    expected = {f"c{i:02}": ("c00", 31, 30) for i in range(31)} | {k: ("a", 2, 2) for k in "ab"}
+    assert found == expected | {k: ("hub", 3, 2) for k in ("hub", "spoke1", "spoke2")}
+
+
 def test_payment_per_los(spark):
     df = clean_rows(spark, [{"CLM_PMT_AMT": 900.0, "CLM_UTLZTN_DAY_CNT": s} for s in (0.0, 3.0, None)])
     got = [r[0] for r in df.select(features.payment_per_los_expr()).collect()]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from claimscope.operators import ecod, features, quality
 from claimscope.operators.cleaning import clean_claims
 from claimscope.operators.model_inputs import add_model_inputs
@@ -24,6 +26,23 @@ def test_feature_plan_has_no_single_partition_step(spark, sf0001):
     assert_scalable(plan_text(features.claim_features(claims)))
 
 
+def test_features_read_the_claims_once_beyond_the_broadcast_bound(spark, sf0001):
+    claims = read_table(spark, sf0001, "synthetic_claims")
+    shuffled = features.claim_features(claims, max_broadcast_rows=0)
+    leaves = shuffled._jdf.queryExecution().withCachedData().collectLeaves()
+    names = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+    # The lookup tables are cached; the DRG statistics, one row per DRG, are cached and broadcast.
+    assert len([n for n in names if n != "InMemoryRelation"]) == 1, names
+    wide = features.claim_features(claims)
+    assert shuffled.count() == wide.count()
+    assert rounded(shuffled).exceptAll(rounded(wide)).isEmpty()
+
+
+def rounded(df):
+    """Means summed in another order differ in their last digits."""
+    return df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
+
+
 def test_cleaning_plan(spark, sf0001):
     raw = read_table(spark, sf0001, "inpatient_claims")
     assert_scalable(plan_text(clean_claims(raw)))
@@ -38,8 +57,6 @@ def test_profile_reads_only_the_amount_columns(spark, sf0001):
 
 def test_ecod_plan_has_no_single_partition_step(spark, sf0001):
     claims = read_table(spark, sf0001, "synthetic_claims")
-    from pyspark.sql import functions as F
-
     feats = features.claim_features(claims).withColumn("_row_id", F.monotonically_increasing_id())
     inputs = add_model_inputs(feats)
     assert_scalable(plan_text(ecod.ecod_scores(inputs, max(inputs.count(), 1))))
