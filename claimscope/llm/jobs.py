@@ -75,7 +75,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from labels outside the held-out fifth."""
     docs = table(spark, data_dir, "documents")
     labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit_toxicity(docs.where(~held_out(F.col("doc_id"))), labels=labels)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

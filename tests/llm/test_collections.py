@@ -173,3 +173,21 @@ def test_toxicity_of_held_out_texts(spark):
     assert sum((r.score >= 0.5) == r.toxic for r in scored) / len(scored) >= 0.9
     untaught = fit_toxicity(learn.limit(0))
     assert all(r.score < 0.5 for r in judge.select(toxicity(spark, F.col("text"), untaught).alias("score")).collect())
+
+
+def test_toxicity_threshold_covers_all_labelled_texts(spark):
+    """A word that some toxic texts share with many ordinary ones is no proof, though few or short texts alone suggest it."""
+    mild, strong = "grobnak", "vilchurlsnarfoid"  # made-up words
+
+    def text(i: int, word: str, padding: str = "") -> str:
+        words = prose(i, 30).split()
+        return " ".join([*words[:10], word, *words[10:]]) + padding
+
+    toxic = [(text(i, strong if i % 5 < 3 else mild), 1) for i in range(120)]
+    plain = [(text(i, "the"), 0) for i in range(1000, 1300)]
+    long = [(text(i, mild, " a" * 10_000), 0) for i in range(2000, 2150)]
+    many = [(text(i, "the" if i % 33 else mild), 0) for i in range(3000, 8000)]
+    for labelled, fit_texts in ((toxic + plain + long, 3000), (toxic + many, 120)):
+        model = fit_toxicity(spark.createDataFrame(labelled, "text string, toxic int"), fit_texts=fit_texts)
+        judged = spark.createDataFrame([(1, text(9001, mild)), (2, text(9002, strong))], "id int, text string")
+        assert [r.toxic for r in judged.orderBy("id").select((toxicity(spark, F.col("text"), model) >= 0.5).alias("toxic")).collect()] == [False, True]
