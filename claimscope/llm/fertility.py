@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from claimscope.llm.text import PieceCache, column_function, held, ship_file, utf8_values
 
 SYMBOLS = b"#*$%&|<>"
+#: n tokens have at most log2(n) bits of entropy. A short text needs this share of them instead of its band's floor.
+LEAST_EVENNESS = 0.75
 MEASURES = {
     "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
     "n_tokens": "long", "chars_per_token": "double", "byte_share": "double", "token_entropy": "double",
@@ -25,7 +27,7 @@ MEASURES = {
 
 
 class Band(NamedTuple):
-    """What a text must keep to. ``least_entropy`` is in bits per token."""
+    """What a text must keep to. ``least_entropy`` is in bits per token; short texts need less."""
 
     least_chars: float
     most_chars: float
@@ -108,9 +110,11 @@ def base_failed(m: Column) -> Column:
 
 def in_band(m: Column, lang: Column, bands: dict[str, Band], otherwise: Band) -> Column:
     """Whether the measures keep to the band of the text's language; ``otherwise`` covers null and unlisted ones."""
+    reachable = LEAST_EVENNESS * F.log2(m["n_tokens"])
+
     def holds(band: Band) -> Column:
         return (m["chars_per_token"].between(band.least_chars, band.most_chars) & (m["byte_share"] <= band.most_bytes)
-                & (m["token_entropy"] >= band.least_entropy))
+                & (m["token_entropy"] >= F.least(F.lit(band.least_entropy), reachable)))
 
     verdict = holds(otherwise)
     for name, band in bands.items():

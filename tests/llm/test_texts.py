@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from claimscope.llm import fertility, secret_scan
 from claimscope.llm.bpe import bpe_round_trip
+from claimscope.llm.jobs import OTHER_BAND, PROSE_BANDS
 from claimscope.llm.packing import cut_lengths, pack_documents
 
 ODD_TEXTS = [
@@ -102,6 +103,48 @@ def test_bands_reject_repetition_and_spelled_out_text(spark):
     assert [r.kept for r in kept.orderBy("doc_id").collect()] == [True, False, False]
 
 
+ORDINARY_PROSE = {
+    "en": ["My sister lives in a small house near the river. Every morning she walks to the shop and buys bread, milk and a "
+           "paper. When it rains, she takes the bus. In the evening we often sit in the kitchen, drink tea and talk about "
+           "the day, the children and the news from home.",
+           "The train was late again, so we waited in the cold and looked at the people on the other side. An old man was "
+           "reading a book, and two boys shared an apple. After half an hour the lights came on and the doors opened. We "
+           "found two seats by the window and put our bags under the table. Outside the fields were white, and smoke rose "
+           "from the farms. My father told me how he had made the same journey when he was young, with one coat and no "
+           "money."],
+    "de": ["Meine Schwester wohnt in einem kleinen Haus am Fluss. Jeden Morgen geht sie in den Laden und kauft Brot, Milch und "
+           "eine Zeitung. Wenn es regnet, nimmt sie den Bus. Am Abend sitzen wir oft in der Küche, trinken Tee und reden "
+           "über den Tag, die Kinder und das Wetter. Dann gehe ich nach Hause.",
+           "Der Zug kam wieder zu spät, also warteten wir in der Kälte und sahen den Leuten auf der anderen Seite zu. Ein alter "
+           "Mann las ein Buch, und zwei Jungen teilten sich einen Apfel. Nach einer halben Stunde gingen die Lichter an. Wir "
+           "fanden zwei Plätze am Fenster und stellten die Taschen unter den Tisch. Draußen waren die Felder weiß, und "
+           "Rauch stieg von den Höfen auf. Mein Vater erzählte, wie er als Kind dieselbe Reise gemacht hatte."],
+    "fr": ["Ma soeur habite une petite maison près de la rivière. Chaque matin, elle va au magasin et achète du pain, du lait et "
+           "un journal. Quand il pleut, elle prend le bus. Le soir, nous sommes souvent dans la cuisine, nous buvons du thé "
+           "et nous parlons de la journée, des enfants et du temps.",
+           "Le train était encore en retard, alors nous avons attendu dans le froid en regardant les gens de l'autre côté. Un "
+           "vieil homme lisait un livre et deux garçons partageaient une pomme. Après une demi-heure, les portes se sont "
+           "ouvertes. Nous avons trouvé deux places près de la fenêtre et mis nos sacs sous la table. Dehors, les champs "
+           "étaient blancs. Mon père m'a raconté comment il avait fait le même voyage quand il était jeune."],
+    "es": ["Mi hermana vive en una casa pequeña cerca del río. Cada mañana va a la tienda y compra pan, leche y un periódico. "
+           "Cuando llueve, toma el autobús. Por la noche nos sentamos en la cocina, bebemos té y hablamos del día, de los "
+           "niños y del tiempo. Después vuelvo a mi casa y leo un poco.",
+           "El tren llegó tarde otra vez, así que esperamos en el frío y miramos a la gente del otro lado. Un hombre viejo leía "
+           "un libro y dos niños compartían una manzana. Después de media hora se abrieron las puertas. Encontramos dos "
+           "asientos junto a la ventana y pusimos las bolsas debajo de la mesa. Fuera los campos estaban blancos. Mi padre "
+           "me contó cómo había hecho el mismo viaje cuando era joven, con un abrigo y sin dinero."],
+}
+
+
+def test_bands_of_each_language_keep_short_ordinary_prose(spark):
+    texts = [(lang, t, True) for lang, both in ORDINARY_PROSE.items() for t in both]
+    texts += [(lang, " | ".join(t.split()), False) for lang, t, _ in texts]  # tables are no prose
+    rows = spark.createDataFrame(texts, "lang string, text string, good boolean").withColumn(
+        "m", fertility.text_measures(spark, F.col("text"), vocabulary("piece_bpe_32k.model")))
+    judged = rows.select("*", (~fertility.base_failed(F.col("m")) & fertility.in_band(F.col("m"), F.col("lang"), PROSE_BANDS, OTHER_BAND)).alias("kept"))
+    assert [r for r in judged.collect() if r.kept != r.good] == []
+
+
 def checksummed(prefix: str, body: str) -> str:
     """A made-up token that carries a right checksum."""
     number, sign = zlib.crc32(body.encode()), ""
