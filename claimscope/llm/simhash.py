@@ -117,6 +117,17 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return lists.mapInArrow(link, "a long, b long").distinct()
 
 
+def linked_fingerprints(docs: DataFrame, id_col: str, text_col: str, max_bits: int, words_per_shingle: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's id, ``fingerprint`` and text hash ``version``; and each fingerprint's smallest id ``first_id`` and component ``root``."""
+    run = new_run_dir(docs.sparkSession, "simhash")
+    rows = materialize(docs.select(id_col, simhash(F.col(text_col), words_per_shingle).alias("fingerprint"), F.xxhash64(text_col).alias("version")),
+                       f"{run}/fingerprints")
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), f"{run}/distinct")
+    roots = connected_components(near_links(distinct, max_bits), f"{run}/components")
+    return rows, distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS,
                               words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """Returns the id column, ``fingerprint`` and ``component_id``: the smallest id that links lead to.
@@ -125,26 +136,24 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     fingerprint zero. Rows with a null id keep their fingerprint and take part in links, but name no component.
     Repeated rows stay; other columns are not kept.
     """
-    spark = docs.sparkSession
-    run = new_run_dir(spark, "simhash")
-    rows = materialize(docs.select(id_col, simhash(F.col(text_col), words_per_shingle).alias("fingerprint")), f"{run}/fingerprints")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), f"{run}/distinct")
-    roots = connected_components(near_links(distinct, max_bits), f"{run}/components")
-    of_print = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    rows, of_print = linked_fingerprints(docs, id_col, text_col, max_bits, words_per_shingle)
     smallest = of_print.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = of_print.join(smallest, "root").select("fingerprint", "component_id")
     return rows.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
-def keep_first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def keep_first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS,
+                         words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, with all its columns.
 
-    An id names one document, so of repeated rows one stays. Rows without an id can't be told apart and all stay.
-    ``options`` go to ``near_duplicate_components``.
+    Of repeated rows one stays. Different texts that share an id are different documents, each judged in its own group.
+    Rows without an id can't be told apart and all stay.
     """
-    groups = near_duplicate_components(docs, id_col, text_col, **options)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    copies = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col))
-    kept = docs.join(first, id_col, "left_semi").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    rows, of_print = linked_fingerprints(docs, id_col, text_col, max_bits, words_per_shingle)
+    first = of_print.where(F.col("first_id").isNotNull()).groupBy("root").agg(
+        F.min(F.struct(F.col("first_id").alias(id_col), "fingerprint")).alias("first")).select("first.*")
+    chosen = rows.join(first, [id_col, "fingerprint"]).groupBy(id_col, "fingerprint").agg(F.min("version").alias("_version")).select(id_col, "_version")
+    copies = Window.partitionBy(id_col, "_version").orderBy("_version")
+    kept = docs.withColumn("_version", F.xxhash64(text_col)).join(chosen, [id_col, "_version"], "left_semi").withColumn(
+        "_copy", F.row_number().over(copies)).where("_copy = 1").select(docs.columns)
     return kept.union(docs.where(F.col(id_col).isNull()))

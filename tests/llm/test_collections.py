@@ -78,6 +78,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    one, other = prose(1, 80), prose(2, 80)
+    docs = spark.createDataFrame([(1, one), (1, other), (1, other), (2, one), (3, other), (None, one)], "doc_id long, text string")
+    kept = [tuple(r) for r in keep_first_of_groups(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, other), (None, one)], key=str)
+
+
 def test_large_posting_lists_group_as_small_ones_do():
     draw = np.random.default_rng(1)
     prints = np.unique(draw.integers(0, 1 << 16, 300, dtype=np.uint64)) | np.uint64(0xABCDEF << 40)
