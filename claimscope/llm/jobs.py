@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.bpe import bpe_round_trip
+from claimscope.llm.contamination import find_test_passages, hit_words
 from claimscope.llm.fertility import Band, base_failed, in_band, text_measures
 from claimscope.llm.neighbours import nearest_neighbours
 from claimscope.llm.packing import pack_documents
@@ -123,3 +124,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     length = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", length.alias("n_bytes"), (length - F.octet_length("kept_bytes")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items word for word, how many words, and the longest match."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_test_passages(docs, table(spark, data_dir, "benchmark")).select("doc_id", "found", hit_words(F.col("found")).alias("n_hit"))
+    items = F.array_join(F.array_sort("found.items"), ",")
+    return found.select("doc_id", "found.n_words", "n_hit", F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(items.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.col("found.longest.words").alias("longest_match"), F.col("found.longest.start").alias("longest_start"))
