@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.llm.text import ship_package
+from claimscope.sources.tables import materialize, new_run_dir
 
 #: Costs of the edits. A truncated turn that stays costs more.
 DELETE, INSERT, REROLE, TRUNCATED = 4, 3, 3, 3
@@ -210,7 +211,8 @@ def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     ship_package(turns.sparkSession)
     named = turns.select(F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
                          F.coalesce(text, F.lit("")).alias("text"))
-    marked = marked_turns(named)
+    # Read three times. Both sides of the union below must not seem dealt out alike, or Spark leaves out the exchange after it.
+    marked = materialize(marked_turns(named), f"{new_run_dir(turns.sparkSession, 'conversation-repair')}/turns")
     count = lambda fault: F.count_if(F.col("fault") == fault).alias(fault)
     faults = marked.groupBy("conv_id").agg(
         F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"),
