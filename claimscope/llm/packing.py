@@ -28,6 +28,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: A space before anything but white space begins a new word: encoding can restart there.
 NEW_WORD = re.compile(r" (?=\S)")
 WIDE_SPACE = re.compile(r" (?!\S)")
+#: The splitter's memory grows with each character of such a run; longer ones are encoded by themselves.
+WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(WHITE_SPACE + "{10000,}")
 #: A piece is cut if it would leave more than this share of its slot empty.
 SLACK = 0.06
 #: Pieces put out at a time, each of up to a sequence's length.
@@ -44,9 +47,19 @@ class ByteBpe:
         self.marks = {s[0] for s in self.special}
         ranks = {bytes(of_symbol[c] for c in s): i for s, i in spec["model"]["vocab"].items() if s not in self.special}
         self.encoding = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
+        self.unsplit = tiktoken.Encoding("runs", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.after_space = PieceCache(lambda piece: self._ids(" " + piece))
 
     def _ids(self, text: str) -> bytes:
+        """A run of white space is one word, but for its last character if something follows."""
+        ids, done = b"", 0
+        for run in LONG_SPACE.finditer(text):
+            last = run.end() - (run.end() < len(text))
+            ids += self._short_ids(text[done: run.start()]) + array("I", self.unsplit.encode_ordinary(text[run.start(): last])).tobytes()
+            done = last
+        return ids + self._short_ids(text[done:] if done else text)
+
+    def _short_ids(self, text: str) -> bytes:
         if self.marks.isdisjoint(text):
             return array("I", self.encoding.encode_ordinary(text)).tobytes()
         return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from claimscope.llm import fertility, secret_scan
 from claimscope.llm.bpe import bpe_round_trip
 from claimscope.llm.jobs import OTHER_BAND, PROSE_BANDS
-from claimscope.llm.packing import cut_lengths, pack_documents
+from claimscope.llm.packing import ByteBpe, cut_lengths, pack_documents
 
 ODD_TEXTS = [
     None, "", " \n\t ", "a", "Plain words, twice: plain words.\nPlain words, twice: plain words.", "It's 12 o'clock, WE'LL go\u00a0on  now ",
@@ -47,6 +48,15 @@ def test_bpe_ids_and_decoded_text_equal_the_library(spark):
         assert row.e.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("text", [
+    " " * 5_000_000, "\t" * 5_000_000, "\n" * 5_000_000, "a" + " " * 20_000 + "b", "a" + "\n" * 20_000 + "b c" + " \n" * 9_000 + "'s ", "\x1c" * 12_000 + " b"])
+def test_long_white_space_is_encoded_as_the_library_does(text):
+    path = vocabulary("byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        ids = ByteBpe(file.read()).encode(text)
+    assert array("I", ids).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_holds_each_token_once_in_full_sequences(spark):
     path = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
