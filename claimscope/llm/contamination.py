@@ -56,7 +56,7 @@ class Suffixes:
         while ordered < depth and n:
             rank = self._dense(rank, places)
             following = np.zeros(n, np.int64)
-            following[: n - ordered] = rank[ordered:]
+            following[: max(0, n - ordered)] = rank[ordered:]
             rank = rank * (n + 1) + following
             places = np.argsort(rank)
             ordered *= 2
