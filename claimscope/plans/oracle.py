@@ -135,6 +135,13 @@ WITH {CLEAN_CLAIMS_CTE}
 SELECT PRVDR_NUM, CAST(count(DISTINCT CLM_ID) AS BIGINT) AS claim_count
 FROM claims GROUP BY PRVDR_NUM ORDER BY claim_count DESC"""
 
+DATABASE_PREPROCESSING_RUN = f"""
+WITH {CLEAN_CLAIMS_CTE}
+SELECT 'project_clean' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM inpatient_claims
+UNION ALL SELECT 'project_v2', count(*) FROM claims
+UNION ALL SELECT 'diagnosisFREQUENCY', count(*) FROM (SELECT DISTINCT ICD9_DGNS_CD_1 FROM claims)
+UNION ALL SELECT 'claimcountProvider', count(*) FROM (SELECT DISTINCT PRVDR_NUM FROM claims)"""
+
 EXPORT_TYPED_CLAIMS = TYPED_EXPORT_SELECT
 
 PAYMENT_SHARES = f"""
@@ -629,6 +636,7 @@ def reference_sql() -> dict[str, str]:
         "payment_range_counts": PAYMENT_RANGE_COUNTS,
         "diagnosis_patient_frequency": DIAGNOSIS_PATIENT_FREQUENCY,
         "provider_claim_counts": PROVIDER_CLAIM_COUNTS,
+        "database_preprocessing_run": DATABASE_PREPROCESSING_RUN,
         "raw_claim_features": RAW_CLAIM_FEATURES,
         "payment_outliers_assigned_drg": PAYMENT_OUTLIERS_ASSIGNED_DRG,
         "raw_association_rules": RAW_ASSOCIATION_RULES,

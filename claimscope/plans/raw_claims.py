@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from claimscope.operators.cleaning import clean_claims
 from claimscope.plans.common import Run, raw_claims
 from claimscope.schema import RAW_COLUMNS
 from claimscope.sources.csv import write_csv
+from claimscope.sources.named_tables import named_table, replace_tables
+
+#: Names under which the database step leaves its tables; every run replaces them.
+WORKING_TABLE, CLEANED_TABLE = "project_clean", "project_v2"
+DIAGNOSIS_TABLE, PROVIDER_TABLE = "diagnosisFREQUENCY", "claimcountProvider"
+EXPORTED_TABLE = "clean_claims"
 
 
 def run_cleaning(spark: SparkSession, raw: DataFrame, run: Run, export: bool = False) -> DataFrame:
@@ -17,17 +25,16 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, run: Run, export: bool = F
 
     With ``export`` (the database step in full), the raw profile is computed and
     written before cleaning starts, and the clean table is also written as a
-    15-column CSV export with a header row. Every run writes a complete new
-    table in its own folder and the ``clean_claims`` view is pointed at it, so a
-    rerun replaces the earlier table rather than adding to it. The Parquet
-    table is the hand-off to the feature, rule and summary jobs.
+    15-column CSV export with a header row, and the table ``clean_claims`` is
+    replaced by it. The Parquet table is the hand-off to the feature, rule and
+    summary jobs.
     """
     if export:
         run.write(quality.quality_profile(raw), "raw_profile")
     clean = run.write(clean_claims(raw), "clean_claims")
     if export:
         write_csv(clean, run.path("claims_export_csv"))
-    clean.createOrReplaceTempView("clean_claims")
+        replace_tables(spark, {EXPORTED_TABLE: run.path("clean_claims")})
     return clean
 
 
@@ -82,19 +89,42 @@ def payment_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_patient_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct patients per primary diagnosis among clean claims, written as a summary table."""
+    """Distinct patients per primary diagnosis among clean claims; replaces the summary table of that name."""
     run, clean = cleaned(spark, data_dir, "diagnosis_patient_frequency")
     out = run.write(summaries.diagnosis_frequency(clean), "diagnosis_frequency")
+    replace_tables(spark, {DIAGNOSIS_TABLE: run.path("diagnosis_frequency")})
     return out.orderBy(F.desc("patient_frequency"))
 
 
 def provider_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct claims per provider among clean claims, written as a summary table."""
+    """Distinct claims per provider among clean claims; replaces the summary table of that name."""
     run, clean = cleaned(spark, data_dir, "provider_claim_counts")
     out = run.write(summaries.provider_claim_counts(clean), "provider_claim_counts")
+    replace_tables(spark, {PROVIDER_TABLE: run.path("provider_claim_counts")})
     return out.orderBy(F.desc("claim_count"))
 
 
+def database_preprocessing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles, cleans, exports and summarises the raw claims, and replaces the four tables that this leaves.
+
+    ``project_clean`` holds all rows as text, ``project_v2`` the cleaned ones, still as text, and the other two count patients per
+    diagnosis and claims per provider. All four change in one step, after the export is written. Returns the
+    rows found under each name.
+    """
+    run = Run(spark, "database_preprocessing_run")
+    raw = raw_claims(spark, data_dir)
+    run.write(quality.quality_profile(raw), "raw_profile")
+    working = run.write(cleaning.keep_claim_columns(raw), WORKING_TABLE)
+    clean = run.write(cleaning.fill_blank(_kept_text_rows(working)), CLEANED_TABLE)
+    write_csv(cleaning.export_claims(clean), run.path("claims_export_csv"))
+    run.write(summaries.diagnosis_frequency(clean), DIAGNOSIS_TABLE)
+    run.write(summaries.provider_claim_counts(clean), PROVIDER_TABLE)
+    names = [WORKING_TABLE, CLEANED_TABLE, DIAGNOSIS_TABLE, PROVIDER_TABLE]
+    replace_tables(spark, {name: run.path(name) for name in names})
+    counts = [named_table(spark, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def approx_payment_quartile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate payment quartiles of the clean claims (rank error at most n / 10000)."""
     run, clean = cleaned(spark, data_dir, "approx_payment_quartile_edges")
