@@ -1,14 +1,10 @@
 """k-means with several starts, and CBLOF (He, Xu and Deng 2003) on its clusters.
 
-k-means runs all starts in the same distributed pass: each Lloyd iteration is
-job in which every partition assigns its rows to the nearest centre of every
-start and emits per-cluster sums; Spark adds them, so k + 1 rows per start
-reach the driver. Iteration stops when no centre moves, so the final centres
-are the means of their members and every row's centre is a nearest one. The
-start with the lowest total squared distance is kept. Starts are seeded
-k-means++ picks from a random sample of the fit rows, first run to convergence
-on that sample. A centre without members, such as one that the sample had no
-point for, moves to the row farthest from all centres.
+The first centres come from distributed oversampling (Bahmani et al. 2012): in a few passes over all rows, points far from the
+candidates so far become candidates too, then every row is counted at its nearest one. Ten starts are picked from those weighted
+candidates by k-means++ and run to a fixed point on them. One pass over all rows tells which start costs least, and only that one goes on,
+until no centre moves. In every pass each partition assigns its rows and emits sums per centre; Spark adds them, so a
+row per centre reaches the driver. A centre without members moves to the row farthest from all centres.
 
 CBLOF sorts the clusters by size, finds the boundary between large and small
 clusters (alpha 0.9, beta 5) and scores each row by its distance to the nearest
@@ -31,155 +27,182 @@ N_STARTS = 10
 SEED = 42
 ALPHA = 0.9
 BETA = 5.0
-# Expected size of the random sample that suggests the first centres.
-INIT_SAMPLE_ROWS = 20_000
+# Passes that look for candidates, and about how many each adds, whatever the number of rows.
+CANDIDATE_PASSES = 4
+CANDIDATES_PER_PASS = 500
 MAX_ITER = 300
-# A start stops once the members of every centre have a mean within this distance
+# The centres stand once the members of each have a mean within this distance
 # of it, coordinate by coordinate (inputs are standardised, so this is in units of sd).
-TOL = 1e-4
+TOL = 5e-4
 
 
-def _kmeanspp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    centres = [points[rng.integers(len(points))]]
+def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    d2 = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ centres.T) + (centres * centres).sum(axis=1)[None, :]
+    return np.maximum(d2, 0.0)
+
+
+def _kmeanspp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k different points, each drawn by its weight and squared distance from those before."""
+    centres = [points[rng.choice(len(points), p=weights / weights.sum())]]
     d2 = ((points - centres[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            centres.append(points[rng.integers(len(points))])
-        else:
-            centres.append(points[rng.choice(len(points), p=d2 / total)])
+        share = d2 * weights
+        centres.append(points[rng.choice(len(points), p=share / share.sum())])
         d2 = np.minimum(d2, ((points - centres[-1]) ** 2).sum(axis=1))
     return np.asarray(centres, dtype=float)
 
 
-def _lloyd_local(points: np.ndarray, centres: np.ndarray, max_iter: int = 100) -> np.ndarray:
-    """Lloyd's iterations on the start sample, so the distributed passes begin near a fixed point."""
+def _means(x: np.ndarray, weights: np.ndarray, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    counts = np.bincount(labels, weights, len(centres))
+    sums = np.column_stack([np.bincount(labels, weights * x[:, d], len(centres)) for d in range(x.shape[1])])
+    return np.where(counts[:, None] > 0, sums / np.maximum(counts, 1e-300)[:, None], centres)
+
+
+def _lloyd_local(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Lloyd's iterations on the weighted candidates, so the passes over all rows begin near a fixed point."""
     for _ in range(max_iter):
-        d2 = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        labels = d2.argmin(axis=1)
-        new = centres.copy()
-        for c in range(len(centres)):
-            members = points[labels == c]
-            if len(members):
-                new[c] = members.mean(axis=0)
-        if np.allclose(new, centres, rtol=0, atol=1e-12):
+        new = _means(points, weights, _squared_distances(points, centres).argmin(axis=1), centres)
+        if np.allclose(new, centres, rtol=0, atol=1e-10):
             break
         centres = new
     return centres
 
 
-def _partial_sums_fn(centres: np.ndarray, dims: int, active: np.ndarray):
+def _rows(batch: pa.RecordBatch, dims: int) -> np.ndarray:
+    return np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(dims)]).astype(float)
+
+
+def _candidates_fn(candidates: np.ndarray, dims: int, rate: float):
+    """Emits rows drawn with probability ``rate`` times their squared distance, and the partition's total distance."""
+
+    def step(batches):
+        cost = 0.0
+        for batch in batches:
+            x = _rows(batch, dims)
+            for part in np.array_split(np.arange(len(x)), max(1, len(x) // 2000)):
+                d2 = _squared_distances(x[part], candidates).min(axis=1) if len(part) else np.zeros(0)
+                cost += float(d2.sum())
+                drawn = batch.column(dims).to_numpy(zero_copy_only=False)[part] < rate * d2
+                if drawn.any():
+                    yield pa.RecordBatch.from_pydict({"cost": pa.nulls(int(drawn.sum()), pa.float64()), "point": pa.array(x[part][drawn].tolist(), pa.list_(pa.float64()))})
+        yield pa.RecordBatch.from_pydict({"cost": pa.array([cost]), "point": pa.nulls(1, pa.list_(pa.float64()))})
+
+    return step
+
+
+def _partial_sums_fn(centres: np.ndarray, dims: int):
     """The per-partition step: nearest centre per start, then sums, counts and costs.
 
     Cluster number k stands for the partition's row farthest from all centres.
-    Distances to every centre of every active start come from one matrix
-    product; per-cluster sums from a one-hot product.
     """
     starts, k, _ = centres.shape
-    live = np.flatnonzero(active)
-    flat = centres[live].reshape(len(live) * k, dims)
-    c2 = (flat * flat).sum(axis=1)
 
     def step(batches):
-        sums = np.zeros((starts, k, dims))
-        counts = np.zeros((starts, k))
-        cost = np.zeros((starts, k))
-        far = np.zeros((starts, dims))
-        far_d2 = np.full(starts, -1.0)
-        eye = np.eye(k)
+        sums = np.zeros((starts, k + 1, dims))
+        counts = np.zeros((starts, k + 1))
+        cost = np.zeros((starts, k + 1))
+        cost[:, k] = -1.0
         for batch in batches:
-            x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(dims)]).astype(float)
-            if len(x) == 0 or len(live) == 0:
-                continue
-            d2 = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ flat.T) + c2[None, :]
-            d2 = np.maximum(d2, 0.0).reshape(len(x), len(live), k)
-            nearest = d2.argmin(axis=2)
-            best = np.take_along_axis(d2, nearest[:, :, None], axis=2)[:, :, 0]
-            for j, s in enumerate(live):
-                onehot = eye[nearest[:, j]]
-                sums[s] += onehot.T @ x
-                counts[s] += onehot.sum(axis=0)
-                cost[s] += onehot.T @ best[:, j]
-                row = best[:, j].argmax()
-                if best[row, j] > far_d2[s]:
-                    far_d2[s], far[s] = best[row, j], x[row]
-        start_ids = np.repeat(np.arange(starts), k + 1)
-        cluster_ids = np.tile(np.arange(k + 1), starts)
-        sums = np.concatenate([sums, far[:, None, :]], axis=1)
-        counts = np.concatenate([counts, np.zeros((starts, 1))], axis=1)
-        cost = np.concatenate([cost, far_d2[:, None]], axis=1)
-        cols = {
-            "start": pa.array(start_ids.astype(np.int32)),
-            "cluster": pa.array(cluster_ids.astype(np.int32)),
-            "cnt": pa.array(counts.ravel()),
-            "cost": pa.array(cost.ravel()),
-        }
-        for d in range(dims):
-            cols[f"s{d}"] = pa.array(sums[:, :, d].ravel())
-        yield pa.RecordBatch.from_pydict(cols)
+            x = _rows(batch, dims)
+            for part in np.array_split(x, max(1, len(x) // 2000)) if len(x) else ():
+                for s in range(starts):
+                    d2 = _squared_distances(part, centres[s])
+                    nearest = d2.argmin(axis=1)
+                    best = d2[np.arange(len(part)), nearest]
+                    counts[s, :k] += np.bincount(nearest, minlength=k)
+                    cost[s, :k] += np.bincount(nearest, best, k)
+                    for d in range(dims):
+                        sums[s, :k, d] += np.bincount(nearest, part[:, d], k)
+                    row = best.argmax()
+                    if best[row] > cost[s, k]:
+                        cost[s, k], sums[s, k] = best[row], part[row]
+        kept = (counts > 0) | (np.arange(k + 1) == k)[None, :]
+        start, cluster = np.nonzero(kept)
+        cols = {"start": pa.array(start.astype(np.int32)), "cluster": pa.array(cluster.astype(np.int32)),
+                "cnt": pa.array(counts[kept]), "cost": pa.array(cost[kept])}
+        yield pa.RecordBatch.from_pydict(cols | {f"s{d}": pa.array(sums[kept][:, d]) for d in range(dims)})
 
     return step
 
 
+def _assign(data: DataFrame, centres: np.ndarray, dims: int):
+    """One pass: per start and centre the members' mean, number and cost, and the row farthest from each start's centres."""
+    starts, k, _ = centres.shape
+    schema = "start int, cluster int, cnt double, cost double, " + ", ".join(f"s{d} double" for d in range(dims))
+    sums = [F.sum(c).alias(c) for c in ("cnt", "cost", *(f"s{d}" for d in range(dims)))]
+    farthest = F.max_by(F.array(*[f"s{d}" for d in range(dims)]), "cost").alias("far")
+    means, far = centres.copy(), np.zeros((starts, dims))
+    counts, cost = np.zeros((starts, k)), np.zeros((starts, k))
+    for row in data.mapInArrow(_partial_sums_fn(centres, dims), schema).groupBy("start", "cluster").agg(*sums, farthest).collect():
+        if row.cluster == k:
+            far[row.start] = row.far
+            continue
+        counts[row.start, row.cluster], cost[row.start, row.cluster] = row.cnt, row.cost
+        means[row.start, row.cluster] = [row[f"s{d}"] / row.cnt for d in range(dims)]
+    return means, counts, cost.sum(axis=1), far
+
+
+def weighted_candidates(points: DataFrame, cols, seed: int, passes: int = CANDIDATE_PASSES, per_pass: int = CANDIDATES_PER_PASS):
+    """Means and sizes of the groups of rows around about ``passes * per_pass`` candidates that cover all rows."""
+    dims = len(cols)
+    data = points.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    total = data.agg(F.count("*"), *[F.sum(F.col(c) * F.col(c)) for c in cols], *[F.sum(c) for c in cols]).first()
+    if not total[0]:
+        return np.zeros((0, dims)), np.zeros(0)
+    squares, sums = np.array(total[1: 1 + dims]), np.array(total[1 + dims:])
+    first = np.array(data.first(), dtype=float)
+    candidates = first[None, :]
+    cost = float((squares - 2 * first * sums + total[0] * first * first).sum())
+    row = F.col(ROW_ID) if ROW_ID in points.columns else F.monotonically_increasing_id()
+    for turn in range(passes):
+        if cost <= 0:
+            break
+        draw = (F.xxhash64(row, F.lit(seed), F.lit(turn)).bitwiseAND((1 << 53) - 1) / float(1 << 53)).alias("_draw")
+        found = points.select(*[F.col(c).cast("double").alias(c) for c in cols], draw).mapInArrow(
+            _candidates_fn(candidates, dims, per_pass / cost), "cost double, point array<double>")
+        # About ``per_pass`` points and a number per partition.
+        rows = found.groupBy("point").agg(F.sum("cost").alias("cost")).collect()
+        cost = sum(r.cost for r in rows if r.point is None)
+        candidates = np.unique(np.vstack([candidates, *([r.point] for r in rows if r.point is not None)]), axis=0)
+    means, counts, _, far = _assign(data, candidates[None], dims)
+    held = counts[0] > 0
+    # The farthest row is one more, of no weight: a rare point may have escaped the draws.
+    return np.vstack([means[0][held], far]), np.append(counts[0][held], 0.0)
+
+
 def kmeans_fit(points: DataFrame, cols=SCALED, k: int = N_CLUSTERS, n_starts: int = N_STARTS, seed: int = SEED, max_iter: int = MAX_ITER):
     """Best-of-``n_starts`` Lloyd k-means over the rows of ``points`` (numeric columns ``cols``).
 
     Returns (centres k x d, sizes, total cost). Fewer than k centres come back
-    only when the data has fewer distinct points. Raises ``RuntimeError`` if a
-    start has not settled after ``max_iter`` passes.
+    only when the data has fewer distinct points. Raises ``RuntimeError`` if the
+    centres have not settled after ``max_iter`` passes.
     """
     dims = len(cols)
     data = points.select(*[F.col(c).cast("double") for c in cols])
-    n = data.count()
-    if n == 0:
+    candidates, weights = weighted_candidates(points, cols, seed)
+    if not len(candidates):
         return np.zeros((0, dims)), np.zeros(0), 0.0
-    sample = np.asarray(data.sample(fraction=min(1.0, INIT_SAMPLE_ROWS / n), seed=seed).collect(), dtype=float)
-    if len(sample) == 0:
-        sample = np.asarray(data.take(1), dtype=float)
-    distinct = np.unique(sample, axis=0)
-    k_eff = k if len(distinct) >= k else data.distinct().limit(k).count()
+    weights = np.maximum(weights, 1e-9)
+    distinct = np.unique(candidates, axis=0)
+    if len(distinct) < k:
+        # So few points that they can be the centres themselves, if there are no more.
+        distinct = np.asarray(data.distinct().limit(k).collect(), dtype=float)
+        candidates, weights = distinct, np.ones(len(distinct))
+    k = min(k, len(distinct))
     centres = np.stack([
-        _lloyd_local(sample, _kmeanspp(distinct, k_eff, np.random.default_rng([seed, s])))
-        for s in range(n_starts)
-    ])
-    schema = "start int, cluster int, cnt double, cost double, " + ", ".join(f"s{d} double" for d in range(dims))
-    done = np.zeros(n_starts, dtype=bool)
-    sizes = np.zeros((n_starts, k_eff))
-    costs = np.zeros(n_starts)
-    sums_by_cluster = [F.sum(c).alias(c) for c in ("cnt", "cost", *(f"s{d}" for d in range(dims)))]
-    farthest = F.max_by(F.array(*[f"s{d}" for d in range(dims)]), "cost").alias("far")
+        _lloyd_local(candidates, weights, _kmeanspp(candidates, weights, k, np.random.default_rng([seed, s]))) for s in range(n_starts)])
     for _ in range(max_iter):
-        active = ~done
-        partials = data.mapInArrow(_partial_sums_fn(centres, dims, active), schema)
-        cnt = np.zeros((n_starts, k_eff))
-        cost = np.zeros((n_starts, k_eff))
-        new = centres.copy()
-        far = np.zeros((n_starts, dims))
-        for row in partials.groupBy("start", "cluster").agg(*sums_by_cluster, farthest).collect():
-            if row.cluster == k_eff:
-                far[row.start] = row.far
-                continue
-            cnt[row.start, row.cluster], cost[row.start, row.cluster] = row.cnt, row.cost
-            if row.cnt > 0 and active[row.start]:
-                new[row.start, row.cluster] = [row[f"s{d}"] / row.cnt for d in range(dims)]
-        empty = (cnt == 0) & active[:, None]
-        for start in np.flatnonzero(empty.any(axis=1)):
+        means, counts, costs, far = _assign(data, centres, dims)
+        best = int(np.argmin(costs))
+        means, counts, centres = means[best], counts[best], centres[best]
+        if (counts == 0).any():
             # One at a time: the next pass finds the farthest row from this one too.
-            new[start, empty[start].argmax()] = far[start]
-        sizes[active] = cnt[active]
-        costs[active] = cost[active].sum(axis=1)
-        moved = (np.abs(new - centres) > TOL).any(axis=(1, 2))
-        finished = active & ~moved & ~empty.any(axis=1)
-        # A finished start keeps the centres its members were assigned to; their
-        # means are within TOL of them, and every member's centre is a nearest one.
-        centres = np.where(finished[:, None, None], centres, new)
-        done = done | finished
-        if done.all():
-            break
-    else:
-        raise RuntimeError(f"k-means has not settled after {max_iter} passes")
-    best = int(np.argmin(costs))
-    return centres[best], sizes[best], float(costs[best])
+            means[int((counts == 0).argmax())] = far[best]
+        elif (np.abs(means - centres) <= TOL).all():
+            # These are the centres that the members were assigned to, so each member's centre is a nearest one.
+            return centres, counts, float(costs[best])
+        centres = means[None]
+    raise RuntimeError(f"k-means has not settled after {max_iter} passes")
 
 
 def nearest_centre(centres: np.ndarray, cols=SCALED) -> tuple[Column, Column]:
@@ -224,8 +247,8 @@ def cblof_score_expr(centres: np.ndarray, large: list[int], cols=SCALED) -> Colu
     return F.sqrt(F.least(*d2)) if len(d2) > 1 else F.sqrt(d2[0])
 
 
-def fit_rows(inputs: DataFrame) -> DataFrame:
-    return inputs.where(F.col(FIT)).select(ROW_ID, *SCALED).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_rows(inputs: DataFrame, cols=SCALED) -> DataFrame:
+    return inputs.where(F.col(FIT)).select(ROW_ID, *cols).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 ship_by_value(__name__)

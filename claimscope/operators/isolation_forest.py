@@ -18,6 +18,7 @@ score is 2^(-mean path / c(psi)).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -52,10 +53,11 @@ def _uniform(*cols) -> F.Column:
     return F.xxhash64(*cols).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(_U53)
 
 
-def draw_tree_samples(inputs: DataFrame, n: int, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
+def draw_tree_samples(inputs: DataFrame, n: int, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED,
+                      cols: Sequence[str] = INPUTS) -> DataFrame:
     """(tree, inputs...) with ``min(max_samples, n)`` distinct fit rows per tree."""
     psi = min(max_samples, n)
-    fit = inputs.where(F.col(FIT)).select(ROW_ID, *INPUTS)
+    fit = inputs.where(F.col(FIT)).select(ROW_ID, *cols)
     pool_rate = min(1.0, 4.0 * psi * n_trees / n)
     pool = fit.where(_uniform(F.col(ROW_ID), F.lit(seed)) < F.lit(pool_rate))
     pool_size = max(1.0, n * pool_rate)
@@ -109,10 +111,10 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return feature, threshold, left, right, leaf_value
 
 
-def fit_forest(samples: DataFrame, psi: int, seed: int = SEED) -> DataFrame:
+def fit_forest(samples: DataFrame, psi: int, seed: int = SEED, cols: Sequence[str] = INPUTS) -> DataFrame:
     """One tree per ``tree`` group of ``samples``, as a node table."""
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    cols = list(INPUTS)
+    cols = list(cols)
 
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])
@@ -177,11 +179,11 @@ def mean_path_length(x: np.ndarray, forest) -> np.ndarray:
     return leaf.ravel()[base + node].mean(axis=0)
 
 
-def score_forest(inputs: DataFrame, forest, psi: int, out_col: str = "_iforest_raw") -> DataFrame:
+def score_forest(inputs: DataFrame, forest, psi: int, out_col: str = "_iforest_raw", cols: Sequence[str] = INPUTS) -> DataFrame:
     """Appends the raw score 2^(-mean path / c(psi)) to every fit row (NULL elsewhere)."""
     norm = average_path_length(psi)
     names = inputs.columns
-    x_at = [names.index(c) for c in INPUTS]
+    x_at = [names.index(c) for c in cols]
     fit_at = names.index(FIT)
     schema = T.StructType(inputs.schema.fields + [T.StructField(out_col, T.DoubleType(), True)])
 
@@ -197,14 +199,19 @@ def score_forest(inputs: DataFrame, forest, psi: int, out_col: str = "_iforest_r
     return inputs.mapInArrow(score, schema)
 
 
-def isolation_forest_raw(inputs: DataFrame, n: int, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
-    """Fits the forest on the fit rows of ``inputs`` and appends ``_iforest_raw``."""
+def grown_forest(inputs: DataFrame, n: int, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED,
+                 cols: Sequence[str] = INPUTS):
+    """The forest fitted on the ``n`` fit rows of ``inputs``: its arrays and the rows per tree."""
     psi = min(max_samples, n)
-    samples = draw_tree_samples(inputs, n, n_trees, max_samples, seed)
-    nodes = fit_forest(samples, psi, seed)
-    forest = forest_arrays(nodes, n_trees)
+    samples = draw_tree_samples(inputs, n, n_trees, max_samples, seed, cols)
+    forest = forest_arrays(fit_forest(samples, psi, seed, cols), n_trees)
     samples.unpersist()
-    return score_forest(inputs, forest, psi)
+    return forest, psi
+
+
+def isolation_forest_raw(inputs: DataFrame, n: int, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES, seed: int = SEED) -> DataFrame:
+    """Fits the forest on the fit rows of ``inputs`` and appends ``_iforest_raw``."""
+    return score_forest(inputs, *grown_forest(inputs, n, n_trees, max_samples, seed))
 
 
 ship_by_value(__name__)

@@ -1,13 +1,15 @@
-"""Model inputs: the seven features, three of them logged, and their standardised form.
+"""Model inputs: the claim features, some of them logged, and their standardised form.
 
 Rows with any missing feature are left out of every fit and get no score. The
 scaling statistics (mean and population deviation) come from one aggregate
-over the fit rows; the 14 numbers are then applied as literals, so scaling is a
+over the fit rows; its few numbers are then applied as literals, so scaling is a
 map-side expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,19 @@ from claimscope.schema import FEATURE_COLUMNS, LOGGED_FEATURES
 
 ROW_ID = "_row_id"
 FIT = "_fit"
-# Columns holding the logged model inputs and the standardised inputs, in feature order.
-INPUTS = [f"_x{i}" for i in range(len(FEATURE_COLUMNS))]
-SCALED = [f"_z{i}" for i in range(len(FEATURE_COLUMNS))]
+
+
+def input_names(n: int) -> list[str]:
+    """Columns holding the logged model inputs, in feature order."""
+    return [f"_x{i}" for i in range(n)]
+
+
+def scaled_names(n: int) -> list[str]:
+    """Columns holding the standardised inputs, in feature order."""
+    return [f"_z{i}" for i in range(n)]
+
+
+INPUTS, SCALED = input_names(len(FEATURE_COLUMNS)), scaled_names(len(FEATURE_COLUMNS))
 
 
 def log_scale_expr(c: str):
@@ -26,51 +38,50 @@ def log_scale_expr(c: str):
     return F.log1p(F.when(x < 0, F.lit(0.0)).otherwise(x))
 
 
-def add_model_inputs(features: DataFrame) -> DataFrame:
-    """Adds the logged inputs ``_x0.._x6`` and ``_fit`` (all seven features present)."""
+def add_model_inputs(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, logged: Sequence[str] = LOGGED_FEATURES) -> DataFrame:
+    """Adds the inputs ``_x0``, ``_x1`` ... of ``columns``, those in ``logged`` logged, and ``_fit`` (all of them present)."""
     cols = {}
-    for i, c in enumerate(FEATURE_COLUMNS):
-        cols[INPUTS[i]] = log_scale_expr(c) if c in LOGGED_FEATURES else F.col(c).cast("double")
+    for name, c in zip(input_names(len(columns)), columns):
+        cols[name] = log_scale_expr(c) if c in logged else F.col(c).cast("double")
     fit = None
-    for c in FEATURE_COLUMNS:
+    for c in columns:
         fit = F.col(c).isNotNull() if fit is None else (fit & F.col(c).isNotNull())
     cols[FIT] = fit
     return features.withColumns(cols)
 
 
-def input_scaling(inputs: DataFrame) -> DataFrame:
+def input_scaling(inputs: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """One row per feature: fit_rows, mean and population deviation of its model input."""
     fit = inputs.where(F.col(FIT))
     aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(len(FEATURE_COLUMNS)):
-        aggs += [F.avg(INPUTS[i]).alias(f"m{i}"), F.stddev_pop(INPUTS[i]).alias(f"s{i}")]
+    for i, x in enumerate(input_names(len(columns))):
+        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
     wide = fit.agg(*aggs)
     stacked = F.stack(
-        F.lit(len(FEATURE_COLUMNS)),
-        *[x for i, c in enumerate(FEATURE_COLUMNS) for x in (F.lit(c), F.lit(i), F.col(f"m{i}"), F.col(f"s{i}"))],
+        F.lit(len(columns)),
+        *[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i), F.col(f"m{i}"), F.col(f"s{i}"))],
     )
     return wide.select(F.col("n").cast("long").alias("fit_rows"), stacked.alias("feature", "_order", "mean", "sd")).orderBy(
         "_order"
     ).select("feature", "fit_rows", "mean", "sd")
 
 
-def scaling_constants(inputs: DataFrame) -> tuple[int, list[float], list[float]]:
+def scaling_constants(inputs: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> tuple[int, list[float], list[float]]:
     """(fit rows, means, deviations) of the model inputs, from one aggregate."""
-    rows = input_scaling(inputs).collect()
+    rows = input_scaling(inputs, columns).collect()
     n = rows[0]["fit_rows"] if rows else 0
     return n, [r["mean"] for r in rows], [r["sd"] for r in rows]
 
 
 def add_standardized(inputs: DataFrame, means: list[float], sds: list[float]) -> DataFrame:
-    """Adds ``_z0.._z6``: (input - mean) / sd, and 0 where sd is 0; NULL outside the fit rows."""
+    """Adds ``_z0``, ``_z1`` ...: (input - mean) / sd, and 0 where sd is 0; NULL outside the fit rows."""
     cols = {}
-    for i in range(len(FEATURE_COLUMNS)):
-        m, s = means[i], sds[i]
+    for x, name, m, s in zip(input_names(len(means)), scaled_names(len(means)), means, sds):
         if m is None or s is None or s == 0:
             z = F.lit(0.0)
         else:
-            z = (F.col(INPUTS[i]) - F.lit(m)) / F.lit(s)
-        cols[SCALED[i]] = F.when(F.col(FIT), z)
+            z = (F.col(x) - F.lit(m)) / F.lit(s)
+        cols[name] = F.when(F.col(FIT), z)
     return inputs.withColumns(cols)
 
 

@@ -8,8 +8,8 @@ give phi(x) = Lambda^(-1/2) U^T k(landmarks, x). The primal
     min_w,rho  1/2 |w|^2 - rho + 1/(nu n) sum_i max(0, rho - w . phi(x_i))
 
 is then solved with L-BFGS on a softly smoothed hinge. Every function and
-gradient evaluation is one distributed pass: each partition returns its
-partial sums (m + 2 numbers) and the driver adds them.
+gradient evaluation is one distributed pass: each partition makes partial
+sums (m + 2 numbers), which Spark adds before they reach the driver.
 
 The score is nu n (rho - w . phi(x)): the solver's decision value with the
 dual weights scaled to sum to nu n, higher meaning more anomalous.
@@ -48,36 +48,29 @@ def nystroem_map(landmarks: np.ndarray, gamma: float) -> np.ndarray:
 
 def _objective_fn(landmarks, mapping, gamma, w, rho, tau, dims):
     def step(batches):
-        loss = 0.0
-        weight = 0.0
-        grad = np.zeros(mapping.shape[1])
+        """Loss, weight and gradient of the partition's rows, in one list."""
+        sums = np.zeros(mapping.shape[1] + 2)
         for batch in batches:
             x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(dims)]).astype(float)
             if len(x) == 0:
                 continue
             phi = rbf(x, landmarks, gamma) @ mapping
             z = (rho - phi @ w) / tau
-            loss += float((tau * np.logaddexp(0.0, z)).sum())
             sig = 0.5 * (1.0 + np.tanh(0.5 * z))
-            weight += float(sig.sum())
-            grad += sig @ phi
-        yield pa.RecordBatch.from_pydict(
-            {"loss": pa.array([loss]), "weight": pa.array([weight]), "grad": pa.array([grad.tolist()], type=pa.list_(pa.float64()))}
-        )
+            sums += np.concatenate([[(tau * np.logaddexp(0.0, z)).sum(), sig.sum()], sig @ phi])
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tolist()], type=pa.list_(pa.float64()))})
 
     return step
 
 
 def _evaluate(data, landmarks, mapping, gamma, params, tau, nu, n, dims):
     w, rho = params[:-1], params[-1]
-    parts = data.mapInArrow(
-        _objective_fn(landmarks, mapping, gamma, w, rho, tau, dims),
-        "loss double, weight double, grad array<double>",
-    ).collect()
-    # One partial row per partition: the driver adds at most (partitions x (r + 2)) numbers.
-    loss = sum(p["loss"] for p in parts)
-    weight = sum(p["weight"] for p in parts)
-    grad = np.sum([np.asarray(p["grad"], dtype=float) for p in parts], axis=0)
+    parts = data.mapInArrow(_objective_fn(landmarks, mapping, gamma, w, rho, tau, dims), "sums array<double>")
+    # Spark adds the partitions' numbers by their place, so one vector reaches the driver however many partitions there are.
+    total = np.zeros(len(w) + 2)
+    for place, value in parts.select(F.posexplode("sums").alias("place", "value")).groupBy("place").agg(F.sum("value")).collect():
+        total[place] = value
+    loss, weight, grad = total[0], total[1], total[2:]
     c = 1.0 / (nu * n)
     f = 0.5 * float(w @ w) - rho + c * loss
     g_w = w - c * grad
@@ -86,12 +79,13 @@ def _evaluate(data, landmarks, mapping, gamma, params, tau, nu, n, dims):
 
 
 def _lbfgs(fun, x0: np.ndarray, max_iter: int, history: int = 10, gtol: float = 1e-7):
+    """The minimum of ``fun``, which returns value and gradient. Raises ``RuntimeError`` if it isn't reached in ``max_iter`` steps."""
     x = x0.copy()
     f, g = fun(x)
     s_list, y_list = [], []
     for _ in range(max_iter):
         if np.abs(g).max() < gtol:
-            break
+            return x
         q = g.copy()
         alphas = []
         for s, y in reversed(list(zip(s_list, y_list))):
@@ -115,7 +109,7 @@ def _lbfgs(fun, x0: np.ndarray, max_iter: int, history: int = 10, gtol: float =
                 break
             step *= 0.5
         else:
-            break
+            return x  # no step improves the value any more
         s, y = x_new - x, g_new - g
         if s @ y > 1e-12:
             s_list.append(s)
@@ -126,8 +120,8 @@ def _lbfgs(fun, x0: np.ndarray, max_iter: int, history: int = 10, gtol: float =
         converged = abs(f - f_new) <= 1e-12 * max(1.0, abs(f))
         x, f, g = x_new, f_new, g_new
         if converged:
-            break
-    return x
+            return x
+    raise RuntimeError(f"the one-class SVM has not settled after {max_iter} steps")
 
 
 def ocsvm_fit(fit: DataFrame, n: int, cols=SCALED, nu: float = NU, gamma: float | None = None,

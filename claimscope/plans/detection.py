@@ -1,21 +1,25 @@
 """Scoring jobs: four detectors over the claim feature table, their votes, and what is built on them.
 
 The feature table is read from its written copy, given a stable row id, and
-written once more as the model-input table (logged and standardised inputs);
-every fit reads that table, so a stop or a lost executor restarts from written
-files. Each detector's scores are appended to the rows in place (never joined
-back on CLM_ID, which may repeat) and written before the next detector runs.
-Each flag is 1 exactly when its score is strictly above the exact 95th
-percentile of that detector's non-NULL scores.
+written once more as the model-input table (logged and standardised inputs).
+Every model is fitted on that table and saved; all scores are then added to the rows in
+place (never joined back on CLM_ID, which may repeat) and written. Each flag is 1 exactly when its
+score is strictly above the exact 95th percentile of that detector's non-NULL scores.
+
+A job that stopped before its end goes on with what it had written, models included, if its
+input and settings are still the same. Saved models also score later claims.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators import clustering, summaries, validation, voting
-from claimscope.operators.features import claim_features
+from claimscope.operators import clustering, isolation_forest, ocsvm, summaries, validation, voting
+from claimscope.operators.detector_models import SavedModels
+from claimscope.operators.features import START, claim_features, with_claim_features
 from claimscope.operators.detectors import (
     add_cblof, add_ecod, add_flag, add_isolation_forest, add_ocsvm, finish_isolation_forest, fit_kmeans,
 )
@@ -23,19 +27,25 @@ from claimscope.operators.model_inputs import (
     FIT, ROW_ID, add_model_inputs, add_standardized, input_scaling, scaled_array, scaling_constants,
 )
 from claimscope.plans.client_export import export_features
-from claimscope.plans.common import Run, labelled_claims
+from claimscope.plans.common import EXPORT_TABLE, LABELLED_TABLE, RAW_TABLE, Run, input_version, labelled_claims, table_version
 from claimscope.plans.labelled import labelled_features
 from claimscope.plans.raw_claims import cleaned, raw_features
-from claimscope.schema import LABEL_COLUMNS, MODELS
-from claimscope.sources.tables import finished_copy, spread_small
+from claimscope.schema import FEATURE_COLUMNS, LABEL_COLUMNS, LOGGED_FEATURES, MODELS
+from claimscope.sources.tables import spread_small
+
+SCORE_COLUMNS = [c for m in MODELS for c in (f"{m}_score", f"{m}_is_fraud")]
+
+#: What the fits depend on besides their input.
+SETTINGS = {
+    "trees": isolation_forest.N_TREES, "tree_rows": isolation_forest.MAX_SAMPLES, "clusters": clustering.N_CLUSTERS,
+    "starts": clustering.N_STARTS, "nu": ocsvm.NU, "landmarks": ocsvm.LANDMARKS,
+    "seeds": [isolation_forest.SEED, clustering.SEED, ocsvm.SEED],
+}
 
 
-def stage(run: Run, name: str, build) -> DataFrame:
-    """Reads stage ``name`` if a finished copy exists in the run folder, else builds and writes it."""
-    done = finished_copy(run.spark, run.path(name))
-    if done is not None:
-        return run.spark.read.parquet(done)
-    return run.write(build(), name)
+def scoring_run(spark: SparkSession, data_dir: str, job: str, table: str) -> Run:
+    """The stopped run of ``job`` on this version of ``table``, or a new one."""
+    return Run.restarted(spark, job, table=input_version(spark, data_dir, table), settings=SETTINGS)
 
 
 def model_inputs(features: DataFrame, run: Run) -> tuple[DataFrame, int]:
@@ -47,45 +57,68 @@ def model_inputs(features: DataFrame, run: Run) -> tuple[DataFrame, int]:
         _, means, sds = scaling_constants(inputs)
         return spread_small(add_standardized(inputs, means, sds))
 
-    inputs = stage(run, "model_inputs", build)
+    inputs = run.stage("model_inputs", build)
     n_fit = inputs.where(F.col(FIT)).count()
     return inputs, n_fit
 
 
-def score_claims(features: DataFrame, run: Run) -> DataFrame:
-    """The scoring stage: four detectors, their flags and model_agreement_count, written per step."""
-    inputs, n_fit = model_inputs(features, run)
-    s1 = stage(run, "scored_iforest", lambda: add_isolation_forest(inputs, n_fit))
-    s1 = finish_isolation_forest(s1) if "_iforest_raw" in s1.columns else s1
-    s2 = stage(run, "scored_ecod", lambda: add_ecod(s1, n_fit))
-    s2 = add_flag(s2, "ecod")
-    s3 = add_cblof(s2, n_fit)
-    s4 = stage(run, "scored_ocsvm", lambda: add_ocsvm(s3, n_fit))
-    s4 = add_flag(s4, "ocsvm")
-    voted = voting.model_agreement(s4, [f"{m}_is_fraud" for m in MODELS])
+def train_detectors(features: DataFrame, run: Run, columns: Sequence[str] = FEATURE_COLUMNS,
+                    logged: Sequence[str] = LOGGED_FEATURES) -> tuple[SavedModels, DataFrame]:
+    """Fits the detectors on ``features`` and saves them with their thresholds in ``run``; also returns the rows with their raw scores.
+
+    ``columns`` are the features that the detectors see, those in ``logged`` on a log scale. What ``run`` already holds is read, not made again.
+    """
+    models = SavedModels(run.spark, run.path("models"), columns, logged)
+    inputs = run.stage("model_inputs", lambda: spread_small(models.prepared(features, fit=True)))
+    models.fit(inputs)
+    scored = run.stage("raw_scores", lambda: models.raw_scores(inputs))
+    models.thresholds(scored)
+    return models, scored
+
+
+def with_votes(scored: DataFrame, models: SavedModels, keep: Sequence[str]) -> DataFrame:
+    """Columns ``keep``, then each detector's score and flag, and the number of flags."""
+    flagged = models.flagged(scored, models.thresholds())
+    return voting.model_agreement(flagged, [f"{m}_is_fraud" for m in MODELS]).select(*keep, *SCORE_COLUMNS, voting.AGREEMENT)
+
+
+def score_claims(features: DataFrame, run: Run, columns: Sequence[str] = FEATURE_COLUMNS, logged: Sequence[str] = LOGGED_FEATURES) -> DataFrame:
+    """The scoring stage: four detectors, their flags and model_agreement_count, written with features and labels."""
+    models, scored = train_detectors(features, run, columns, logged)
     labels = [c for c in LABEL_COLUMNS if c in features.columns]
-    keep = [c for c in features.columns if c not in labels] + labels + SCORE_COLUMNS + [voting.AGREEMENT]
-    return stage(run, "scored_claims", lambda: voted.select(*keep))
+    keep = [c for c in features.columns if c not in labels] + labels
+    out = run.stage("scored_claims", lambda: with_votes(scored, models, keep))
+    run.finish()
+    return out
 
 
-SCORE_COLUMNS = [c for m in MODELS for c in (f"{m}_score", f"{m}_is_fraud")]
+def score_new_claims(features: DataFrame, folder: str) -> DataFrame:
+    """Scores written ``features`` with the detectors saved in ``folder`` alone: nothing is fitted, and no new claim affects another."""
+    models = SavedModels(features.sparkSession, folder)
+    return with_votes(models.raw_scores(models.prepared(features), unseen=True), models, features.columns)
 
 
 def score_feature_table(spark: SparkSession, features_path: str, out_dir: str) -> DataFrame:
-    """Scores a written feature table, keeping every stage in ``out_dir``.
+    """Scores a written feature table, keeping every stage and the models (under ``models``) in ``out_dir``.
 
     Run again with the same ``out_dir`` after a stop, it resumes: finished
-    stages (the model-input table, each detector's scores) are read back, not
-    recomputed.
+    stages and models are read back, not made again. Raises ``ValueError``
+    if ``out_dir`` holds stages of another feature table or other settings.
     """
-    run = Run(spark, "score_feature_table", folder=out_dir)
+    run = Run(spark, "score_feature_table", folder=out_dir.rstrip("/"))
+    run.claim({"features": table_version(spark, features_path), "settings": SETTINGS})
     return score_claims(spark.read.parquet(features_path), run)
 
 
 def labelled_scored(spark: SparkSession, data_dir: str, job: str) -> tuple[Run, DataFrame]:
-    run = Run(spark, job)
-    feats = labelled_features(spark, data_dir, run)
-    return run, score_claims(feats, run)
+    run = scoring_run(spark, data_dir, job, LABELLED_TABLE)
+    return run, score_claims(labelled_features(spark, data_dir, run), run)
+
+
+def raw_scored(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Features and scores of the cleaned raw claims."""
+    run, feats = raw_features(spark, data_dir, job, scoring_run(spark, data_dir, job, RAW_TABLE))
+    return feats, score_claims(feats, run)
 
 
 # Model inputs and single detectors on the labelled claims.
@@ -112,7 +145,7 @@ def standardized_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecod_scored(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     run, inputs, n_fit = _labelled_inputs(spark, data_dir, job)
-    scored = stage(run, "scored_ecod", lambda: add_ecod(inputs, n_fit))
+    scored = run.stage("scored_ecod", lambda: add_ecod(inputs, n_fit))
     return add_flag(scored, "ecod")
 
 
@@ -141,7 +174,7 @@ def ecod_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest score and top-5% flag of every labelled claim."""
     run, inputs, n_fit = _labelled_inputs(spark, data_dir, "isolation_forest_scores")
-    s1 = stage(run, "scored_iforest", lambda: add_isolation_forest(inputs, n_fit))
+    s1 = run.stage("scored_iforest", lambda: add_isolation_forest(inputs, n_fit))
     s1 = finish_isolation_forest(s1) if "_iforest_raw" in s1.columns else s1
     return s1.select("CLM_ID", "isolation_forest_score", "isolation_forest_is_fraud")
 
@@ -165,7 +198,7 @@ def cblof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def ocsvm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-class SVM score and top-5% flag of every labelled claim."""
     run, inputs, n_fit = _labelled_inputs(spark, data_dir, "ocsvm_scores")
-    scored = stage(run, "scored_ocsvm", lambda: add_ocsvm(inputs, n_fit))
+    scored = run.stage("scored_ocsvm", lambda: add_ocsvm(inputs, n_fit))
     return add_flag(scored, "ocsvm").select("CLM_ID", "ocsvm_score", "ocsvm_is_fraud")
 
 
@@ -251,14 +284,12 @@ def referrals_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_scored_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned raw claims scored by the four detectors, with flags and vote counts."""
-    run, feats = raw_features(spark, data_dir, "raw_scored_claims")
-    return score_claims(feats, run)
+    return raw_scored(spark, data_dir, "raw_scored_claims")[1]
 
 
 def raw_referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned raw claims flagged by at least three detectors: the list for human review."""
-    run, feats = raw_features(spark, data_dir, "raw_referral_list")
-    scored = score_claims(feats, run)
+    _, scored = raw_scored(spark, data_dir, "raw_referral_list")
     return voting.referral_list(scored).select(
         "CLM_ID", "DESYNPUF_ID", "PRVDR_NUM", "CLM_DRG_CD", "CLM_PMT_AMT",
         *SCORE_COLUMNS, voting.AGREEMENT,
@@ -270,8 +301,9 @@ def drg000_excluded_referral_list(spark: SparkSession, data_dir: str) -> DataFra
 
     Seeds are those of ``raw_referral_list``, so the two lists differ by the exclusion only.
     """
-    run, clean = cleaned(spark, data_dir, "drg000_excluded_referral_list")
-    scored = score_claims(run.write(claim_features(clean, no_payment_peers=["000"]), "claim_features"), run)
+    job = "drg000_excluded_referral_list"
+    run, clean = cleaned(spark, data_dir, job, scoring_run(spark, data_dir, job, RAW_TABLE))
+    scored = score_claims(run.stage("claim_features", lambda: claim_features(clean, no_payment_peers=["000"])), run)
     return voting.referral_list(scored).select(
         "CLM_ID", "DESYNPUF_ID", "PRVDR_NUM", "CLM_DRG_CD", "CLM_PMT_AMT", "payment_zscore_in_drg",
         *[f"{m}_is_fraud" for m in MODELS], voting.AGREEMENT,
@@ -280,7 +312,7 @@ def drg000_excluded_referral_list(spark: SparkSession, data_dir: str) -> DataFra
 
 def export_referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client-export claims flagged by at least three detectors."""
-    run = Run(spark, "export_referral_list")
+    run = scoring_run(spark, data_dir, "export_referral_list", EXPORT_TABLE)
     scored = score_claims(export_features(spark, data_dir, run), run)
     return voting.referral_list(scored).select(
         "CLM_ID", "DESYNPUF_ID", "PRVDR_NUM", "CLM_DRG_CD", "CLM_PMT_AMT",
@@ -290,8 +322,7 @@ def export_referral_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_referrals_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referred rows per provider on the raw-data referral list, with the provider's clean rows and the share."""
-    run, feats = raw_features(spark, data_dir, "raw_referrals_per_provider")
-    scored = score_claims(feats, run)
+    feats, scored = raw_scored(spark, data_dir, "raw_referrals_per_provider")
     referred = voting.referral_list(scored).groupBy("PRVDR_NUM").agg(F.count(F.lit(1)).alias("referred"))
     rows = feats.groupBy(F.col("PRVDR_NUM").alias("_p")).agg(F.count(F.lit(1)).alias("claims"))
     out = referred.join(rows, referred["PRVDR_NUM"].eqNullSafe(rows["_p"]), "left")
@@ -299,3 +330,21 @@ def raw_referrals_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
         "PRVDR_NUM", F.col("referred").cast("long"), F.col("claims").cast("long"),
         (F.col("referred") / F.col("claims")).alias("share"),
     ).orderBy(F.desc("referred"), "PRVDR_NUM")
+
+
+# Saved detectors on later claims.
+
+#: Claims that start before this day train the detectors that score the later ones.
+NEW_CLAIMS_FROM = "2010-01-01"
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims of the last year, scored by detectors that were fitted on the earlier ones and saved."""
+    run = scoring_run(spark, data_dir, "saved_model_scoring", LABELLED_TABLE)
+    claims = labelled_claims(spark, data_dir)
+    feats = run.stage("claim_features", lambda: with_claim_features(claims).select("CLM_ID", START, *FEATURE_COLUMNS))
+    train_detectors(feats.where(F.col(START) < F.lit(NEW_CLAIMS_FROM).cast("date")), run)
+    new = feats.where(F.col(START) >= F.lit(NEW_CLAIMS_FROM).cast("date"))
+    out = run.stage("scored_claims", lambda: score_new_claims(new, run.path("models")))
+    run.finish()
+    return out.select("CLM_ID", *SCORE_COLUMNS, voting.AGREEMENT)

@@ -17,7 +17,7 @@ from claimscope.schema import FEATURE_COLUMNS
 
 def labelled_features(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
     """Writes the labelled feature table into ``run`` and returns it read back."""
-    return run.write(features.claim_features(labelled_claims(spark, data_dir)), "claim_features")
+    return run.stage("claim_features", lambda: features.claim_features(labelled_claims(spark, data_dir)))
 
 
 def synthetic_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:

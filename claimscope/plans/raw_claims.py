@@ -31,15 +31,15 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, run: Run, export: bool = F
     """
     if export:
         run.write(quality.quality_profile(raw), "raw_profile")
-    clean = run.write(clean_claims(raw), "clean_claims")
+    clean = run.stage("clean_claims", lambda: clean_claims(raw))
     if export:
         write_csv(clean, run.path("claims_export_csv"))
         replace_tables(spark, {EXPORTED_TABLE: run.path("clean_claims")})
     return clean
 
 
-def cleaned(spark: SparkSession, data_dir: str, job: str) -> tuple[Run, DataFrame]:
-    run = Run(spark, job)
+def cleaned(spark: SparkSession, data_dir: str, job: str, run: Run | None = None) -> tuple[Run, DataFrame]:
+    run = run or Run(spark, job)
     return run, run_cleaning(spark, raw_claims(spark, data_dir), run)
 
 
@@ -143,9 +143,9 @@ def approx_provider_claim_counts(spark: SparkSession, data_dir: str) -> DataFram
     return run.write(summaries.approx_provider_claim_counts(clean), "provider_claim_counts")
 
 
-def raw_features(spark: SparkSession, data_dir: str, job: str) -> tuple[Run, DataFrame]:
-    run, clean = cleaned(spark, data_dir, job)
-    return run, run.write(features.claim_features(clean), "claim_features")
+def raw_features(spark: SparkSession, data_dir: str, job: str, run: Run | None = None) -> tuple[Run, DataFrame]:
+    run, clean = cleaned(spark, data_dir, job, run)
+    return run, run.stage("claim_features", lambda: features.claim_features(clean))
 
 
 def raw_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,9 +89,9 @@ def test_ecod_matches_brute_force_with_ties(spark):
 
 def test_ecod_ranges_cover_many_values(spark):
     x = np.random.default_rng(9).normal(size=(3000, 7))
-    got = dict(ecod.ecod_scores(model_frame(spark, x), len(x)).collect())
+    # Running sums cross range boundaries, and most values are looked up through a shuffle.
+    got = dict(ecod.ecod_scores(model_frame(spark, x), len(x), range_values=300, max_broadcast_rows=4000).collect())
     n = len(x)
-    # More distinct values than value ranges: running sums cross range boundaries.
     total = np.zeros(n)
     for j in range(7):
         w = x[:, j]
