@@ -17,21 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators import clustering, isolation_forest, ocsvm, summaries, validation, voting
+from claimscope.operators import case_files, clustering, isolation_forest, ocsvm, summaries, validation, voting
 from claimscope.operators.detector_models import SavedModels
-from claimscope.operators.features import START, claim_features, with_claim_features
+from claimscope.operators.features import DIAGNOSIS, START, claim_features, with_claim_features
 from claimscope.operators.detectors import (
     add_cblof, add_ecod, add_flag, add_isolation_forest, add_ocsvm, finish_isolation_forest, fit_kmeans,
 )
 from claimscope.operators.model_inputs import (
     FIT, ROW_ID, add_model_inputs, add_standardized, input_scaling, scaled_array, scaling_constants,
 )
+from claimscope.operators.physician_groups import add_group_density, physician_groups
 from claimscope.plans.client_export import export_features
 from claimscope.plans.common import EXPORT_TABLE, LABELLED_TABLE, RAW_TABLE, Run, input_version, labelled_claims, table_version
 from claimscope.plans.labelled import labelled_features
 from claimscope.plans.raw_claims import cleaned, raw_features
-from claimscope.schema import FEATURE_COLUMNS, LABEL_COLUMNS, LOGGED_FEATURES, MODELS
-from claimscope.sources.tables import spread_small
+from claimscope.schema import FEATURE_COLUMNS, FEATURE_ID_COLUMNS, LABEL_COLUMNS, LOGGED_FEATURES, MODELS
+from claimscope.sources.tables import new_run_dir, spread_small
 
 SCORE_COLUMNS = [c for m in MODELS for c in (f"{m}_score", f"{m}_is_fraud")]
 
@@ -348,3 +349,41 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run.stage("scored_claims", lambda: score_new_claims(new, run.path("models")))
     run.finish()
     return out.select("CLM_ID", *SCORE_COLUMNS, voting.AGREEMENT)
+
+
+# Evidence for the referred claims, and a graph view of physicians as one more feature.
+
+def referral_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind each claim on the raw-data referral list."""
+    run = scoring_run(spark, data_dir, "referral_case_files", RAW_TABLE)
+    _, clean = cleaned(spark, data_dir, run.job, run)
+    wanted = [*FEATURE_ID_COLUMNS, START, DIAGNOSIS, *FEATURE_COLUMNS]
+    feats = run.stage("claim_features", lambda: with_claim_features(clean).select(*wanted))
+    return run.write(case_files.referral_case_files(score_claims(feats, run)), "case_files")
+
+
+GROUP_DENSITY = "physician_group_density"
+
+
+def graph_feature_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each injected pattern that at least three detectors flag, without and with a graph feature of the claim's physicians.
+
+    Both runs read the same written rows and draw with the same seeds, so only the added feature makes a difference.
+    """
+    run = scoring_run(spark, data_dir, "graph_feature_recall", LABELLED_TABLE)
+    plain = labelled_features(spark, data_dir, run)
+
+    def build() -> DataFrame:
+        groups = physician_groups(labelled_claims(spark, data_dir), new_run_dir(spark, "physician-groups"))
+        return add_group_density(plain, groups, GROUP_DENSITY)
+
+    feats = run.stage("features_with_groups", build)
+    without = score_claims(feats, Run(spark, run.job, run.path("without")))
+    graph = score_claims(feats, Run(spark, run.job, run.path("with")), [*FEATURE_COLUMNS, GROUP_DENSITY], [*LOGGED_FEATURES, GROUP_DENSITY])
+
+    recall = validation.recall_by_pattern
+    out = recall(without).withColumnRenamed("recall", "recall_without").join(
+        recall(graph).select("fraud_pattern", F.col("recall").alias("recall_with")), "fraud_pattern")
+    result = run.write(out, "recall")
+    run.finish()
+    return result
