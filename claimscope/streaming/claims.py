@@ -5,14 +5,15 @@ late removes every earlier segment of its claim. The stream therefore appends
 each typed row to an event log (Spark's exactly-once file sink) with two
 marks: whether the row survives the physician rule, and whether it carries a
 negative amount. The clean table is the kept rows whose claim id has no
-negative row anywhere in the log, a null-safe anti join against the small set
-of negative ids, so late arrivals count exactly as in the batch job. Duplicate
-alerts are read from a log of arriving claims in the same way.
+negative row anywhere in the log, so late arrivals count exactly as in the batch
+job; ``clean_table`` keeps it up to date without reading old log files again.
+Duplicate alerts are read from a log of arriving claims.
 
 Billing-velocity counts are maintained incrementally: a stateful operator
 keyed by claim id emits +1 per counted row and, when a negative row arrives,
 -1 for every row the claim had counted; the counts are the sums of those
-changes.
+changes. Rows without a claim id, however many, need no state: they are marked in
+the changes, and count nothing once a negative row without an id has arrived.
 
 The quality profile is a plain running aggregate: Spark keeps the totals in
 the query's state store and every micro-batch writes the current row to its
@@ -29,13 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.functions import parse_number
 from claimscope.operators import features, quality
-from claimscope.operators.stats import broadcast_if_small
 from claimscope.operators.cleaning import all_physicians_blank, export_claims, fill_blank, keep_claim_columns
 from claimscope.operators.workers import ship_by_value
 from claimscope.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, RAW_SCHEMA
+from claimscope.streaming.clean_table import KEPT, NEGATIVE, without_claims
 
-NEGATIVE = "_negative"
-KEPT = "_kept"
 DUP_KEYS = ["DESYNPUF_ID", "ICD9_DGNS_CD_1", "CLM_DRG_CD"]
 
 
@@ -74,43 +73,13 @@ def start_clean_claims(raw_stream: DataFrame, log_path: str, checkpoint: str, av
     return start_event_log(cleaning_events(raw_stream), log_path, checkpoint, available_now)
 
 
-def clean_claims_table(spark: SparkSession, log_path: str, snapshot: str | None = None) -> DataFrame:
-    """The current clean claims: kept rows whose claim id has no negative row in the log.
+def clean_claims_table(spark: SparkSession, log_path: str) -> DataFrame:
+    """The current clean claims, computed from the whole log: kept rows whose claim id has no negative row in it.
 
-    With ``snapshot`` (written by ``snapshot_clean_claims``), only the log files
-    written after it are read; negative ids from either side remove rows from
-    both, so a late negative segment still removes rows already in the snapshot.
+    ``clean_table.update_clean_table`` keeps the same rows as a table, and reads only what is new in the log.
     """
     log = spark.read.parquet(log_path)
-    if snapshot is None:
-        kept, negatives = log.where(F.col(KEPT)).select(*EXPORT_COLUMNS), log.where(F.col(NEGATIVE)).select("CLM_ID")
-    else:
-        covered = spark.read.parquet(f"{snapshot}/files")
-        newer = log.withColumn("_file", F.col("_metadata.file_path")).join(broadcast_if_small(covered), "_file", "left_anti")
-        kept = spark.read.parquet(f"{snapshot}/clean").unionByName(newer.where(F.col(KEPT)).select(*EXPORT_COLUMNS))
-        negatives = spark.read.parquet(f"{snapshot}/negative_ids").unionByName(newer.where(F.col(NEGATIVE)).select("CLM_ID"))
-    negative_ids = negatives.select(F.col("CLM_ID").alias("_neg_key")).distinct()
-    return kept.join(negative_ids, kept["CLM_ID"].eqNullSafe(negative_ids["_neg_key"]), "left_anti").select(*EXPORT_COLUMNS)
-
-
-def snapshot_clean_claims(spark: SparkSession, log_path: str, out_path: str) -> str:
-    """Compacts the cleaning log into a snapshot at the new folder ``out_path``.
-
-    The snapshot holds the clean rows, the negative claim ids and the list of
-    log files it covers (one row per file). Nothing in the log is removed; reads
-    that pass the snapshot skip the files it covers.
-    """
-    log = spark.read.parquet(log_path).withColumn("_file", F.col("_metadata.file_path")).persist()
-    log.select("_file").distinct().write.mode("errorifexists").parquet(f"{out_path}/files")
-    negatives = log.where(F.col(NEGATIVE)).select("CLM_ID").distinct()
-    negatives.write.mode("errorifexists").parquet(f"{out_path}/negative_ids")
-    kept = log.where(F.col(KEPT)).select(*EXPORT_COLUMNS)
-    key = negatives.select(F.col("CLM_ID").alias("_neg_key"))
-    kept.join(key, kept["CLM_ID"].eqNullSafe(key["_neg_key"]), "left_anti").select(*EXPORT_COLUMNS).write.mode(
-        "errorifexists"
-    ).parquet(f"{out_path}/clean")
-    log.unpersist()
-    return out_path
+    return without_claims(log.where(F.col(KEPT)).select(*EXPORT_COLUMNS), log.where(F.col(NEGATIVE)).select("CLM_ID").distinct())
 
 
 def provider_daily_counts_table(spark: SparkSession, log_path: str) -> DataFrame:
@@ -118,7 +87,9 @@ def provider_daily_counts_table(spark: SparkSession, log_path: str) -> DataFrame
     return features.provider_daily_counts(clean_claims_table(spark, log_path))
 
 
-DELTA_SCHEMA = "PRVDR_NUM string, CLM_FROM_DT date, d_rows long, d_claims long"
+DELTA_SCHEMA = "PRVDR_NUM string, CLM_FROM_DT date, d_rows long, d_claims long, unnamed string"
+# What a change without a claim id is: a row that counts, or a negative one, which takes all of them back.
+ROW, ALL_BACK = "row", "all back"
 CLAIM_STATE_SCHEMA = "negative boolean, providers array<string>, days array<date>, counts array<bigint>"
 
 
@@ -152,9 +123,8 @@ def _daily_deltas(key, batches, state):
     total = Counter() if negative else Counter(before) + new
     state.update((negative, [p for p, _ in total], [d for _, d in total], list(total.values())))
     if changes:
-        counted = 1 if key[0] is not None else 0
-        yield pd.DataFrame([(p, d, n, n * counted) for (p, d), n in changes.items()],
-                           columns=["PRVDR_NUM", "CLM_FROM_DT", "d_rows", "d_claims"])
+        yield pd.DataFrame([(p, d, n, n, None) for (p, d), n in changes.items()],
+                           columns=["PRVDR_NUM", "CLM_FROM_DT", "d_rows", "d_claims", "unnamed"])
 
 
 def start_provider_daily_counts(raw_stream: DataFrame, delta_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -170,9 +140,13 @@ def start_provider_daily_counts(raw_stream: DataFrame, delta_path: str, checkpoi
     events = events.where(
         F.col(NEGATIVE) | (F.col(KEPT) & F.col("PRVDR_NUM").isNotNull() & F.col("CLM_FROM_DT").isNotNull())
     )
-    deltas = events.groupBy("CLM_ID").applyInPandasWithState(
+    named = events.where(F.col("CLM_ID").isNotNull()).groupBy("CLM_ID").applyInPandasWithState(
         _daily_deltas, DELTA_SCHEMA, CLAIM_STATE_SCHEMA, "append", "NoTimeout"
     )
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    unnamed = events.where(F.col("CLM_ID").isNull()).select(
+        "PRVDR_NUM", "CLM_FROM_DT", one.alias("d_rows"), none.alias("d_claims"), F.when(F.col(NEGATIVE), ALL_BACK).otherwise(ROW).alias("unnamed"))
+    deltas = named.union(unnamed)
     writer = deltas.writeStream.format("parquet").option("path", delta_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -181,8 +155,10 @@ def start_provider_daily_counts(raw_stream: DataFrame, delta_path: str, checkpoi
 def provider_daily_counts_from_deltas(spark: SparkSession, delta_path: str) -> DataFrame:
     """The current counts: count changes added per (provider, day); days left with no rows drop out."""
     deltas = spark.read.parquet(delta_path)
+    named = F.col("unnamed").isNull()
+    counted = deltas.where(named if not deltas.where(F.col("unnamed") == ALL_BACK).isEmpty() else named | (F.col("unnamed") == ROW))
     return (
-        deltas.groupBy("PRVDR_NUM", "CLM_FROM_DT")
+        counted.groupBy("PRVDR_NUM", "CLM_FROM_DT")
         .agg(F.sum("d_rows").alias("rows"), F.sum("d_claims").alias("claim_ct"))
         .where(F.col("rows") > 0)
         .select("PRVDR_NUM", "CLM_FROM_DT", F.col("claim_ct").cast("long").alias("claim_ct"))

@@ -6,6 +6,7 @@ from claimscope.operators.cleaning import clean_claims
 from claimscope.operators.features import provider_daily_counts
 from claimscope.schema import RAW_COLUMNS, RAW_SCHEMA
 from claimscope.streaming import claims as stream
+from claimscope.streaming.clean_table import clean_table, update_clean_table
 
 
 def raw(spark, rows):
@@ -67,16 +68,42 @@ def test_quality_profile_keeps_running_totals(spark, tmp_path):
     assert tuple(stream.latest_profile(spark, str(tmp_path / "profile")).first()) == tuple(quality_profile(everything).first())
 
 
-def test_snapshot_then_late_negative(spark, tmp_path):
-    landing = str(tmp_path / "landing")
-    log, ckpt = str(tmp_path / "events"), str(tmp_path / "ckpt")
-    raw(spark, FIRST).coalesce(1).write.parquet(f"{landing}/s0")
-    stream.start_clean_claims(stream.read_landing(spark, f"{landing}/*"), log, ckpt).awaitTermination()
-    snap = stream.snapshot_clean_claims(spark, log, str(tmp_path / "snapshot"))
-    assert any(r["CLM_ID"] == "1" for r in spark.read.parquet(f"{snap}/clean").collect())
-    raw(spark, SECOND).coalesce(1).write.parquet(f"{landing}/s1")
-    stream.start_clean_claims(stream.read_landing(spark, f"{landing}/*"), log, ckpt).awaitTermination()
-    with_snapshot = sorted(map(tuple, stream.clean_claims_table(spark, log, snap).collect()), key=str)
-    whole_log = sorted(map(tuple, stream.clean_claims_table(spark, log).collect()), key=str)
-    batch = sorted(map(tuple, clean_claims(raw(spark, FIRST + SECOND)).collect()), key=str)
-    assert with_snapshot == whole_log == batch
+def rows_of(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_clean_table_is_updated_from_new_log_files_alone(spark, tmp_path):
+    landing, log, table = (str(tmp_path / name) for name in ("landing", "events", "table"))
+    arrived = []
+
+    def land(rows):
+        arrived.extend(rows)
+        raw(spark, rows).coalesce(1).write.parquet(f"{landing}/s{len(arrived)}")
+        stream.start_clean_claims(stream.read_landing(spark, f"{landing}/*"), log, str(tmp_path / "ckpt")).awaitTermination()
+        return update_clean_table(spark, log, table)
+
+    assert rows_of(clean_table(spark, table)) == []
+    before = rows_of(land(FIRST))
+    assert before == rows_of(clean_claims(raw(spark, arrived))) and len(before) == 3
+    # What was read once isn't read again: the old log files hold no Parquet any more.
+    for file in (tmp_path / "events").glob("*.parquet"):
+        file.write_bytes(b"spoiled by the test")
+        (tmp_path / "events" / f".{file.name}.crc").unlink(missing_ok=True)
+    assert rows_of(land(SECOND)) == rows_of(clean_claims(raw(spark, arrived)))
+    negative_without_id = {"CLM_ID": None, "CLM_PMT_AMT": "-1", "AT_PHYSN_NPI": "A"}
+    late = [negative_without_id, {"CLM_ID": "1", "PRVDR_NUM": "P", "CLM_PMT_AMT": "7", "AT_PHYSN_NPI": "A"}]
+    after = rows_of(land(late))
+    assert after == rows_of(clean_claims(raw(spark, arrived))) and {r[1] for r in after} == {"2", "4"}
+    assert rows_of(update_clean_table(spark, log, table)) == after
+
+
+def test_rows_without_a_claim_id_are_taken_back_together(spark, tmp_path):
+    day = {"PRVDR_NUM": "P", "CLM_FROM_DT": "20080101", "AT_PHYSN_NPI": "A", "CLM_PMT_AMT": "1"}
+    batches = [[{"CLM_ID": None, **day}] * 5 + [{"CLM_ID": "9", **day, "PRVDR_NUM": "Q"}], [{"CLM_ID": None, **day, "CLM_PMT_AMT": "-1"}]]
+    arrived = []
+    for i, rows in enumerate(batches):
+        arrived += rows
+        raw(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/landing/s{i}")
+        stream.start_provider_daily_counts(stream.read_landing(spark, f"{tmp_path}/landing/*"), f"{tmp_path}/deltas", f"{tmp_path}/ckpt").awaitTermination()
+        found = rows_of(stream.provider_daily_counts_from_deltas(spark, f"{tmp_path}/deltas"))
+        assert found == rows_of(provider_daily_counts(clean_claims(raw(spark, arrived)))) and len(found) == 2 - i
