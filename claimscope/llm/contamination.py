@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimscope.llm.text import held, ship_package, utf8_values
+from claimscope.llm.text import held, ship_package, spare, utf8_values
 from claimscope.sources.tables import materialize, new_run_dir
 
 #: Consecutive words that count as a test passage; a shorter item counts as a whole.
@@ -250,5 +250,6 @@ def hit_words(found: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents that share no test window, with their own columns."""
-    kept = find_test_passages(docs, items, found_col="_found", **options)
-    return kept.where(F.size("_found.stretches") == 0).select(docs.columns)
+    found = spare(docs, "_found")
+    kept = find_test_passages(docs, items, found_col=found, **options)
+    return kept.where(F.size(F.col(found)["stretches"]) == 0).select(docs.columns)

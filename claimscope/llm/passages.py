@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.text import column_function, ship_package, utf8_values
+from claimscope.llm.text import column_function, ship_package, spare, utf8_values
 from claimscope.sources.tables import materialize, new_run_dir
 
 LENGTH = 200
@@ -241,9 +241,11 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", together: int = TOGE
     ``together`` bounds the passages that a task puts in order at once; it doesn't change the result.
     """
     folder = new_run_dir(docs.sparkSession, "passages")
-    rows = docs.drop("kept_bytes", "removed").withColumn("_key", F.xxhash64(F.coalesce(text_col, F.lit(""))))
-    texts = rows.where(F.octet_length(text_col) >= LENGTH).select(F.col("_key").alias("key"), F.col(text_col).alias("text"))
-    cuts = find_repeats(texts, folder, together).withColumnsRenamed({"key": "_key", "cuts": "_cuts"})
+    docs = docs.drop("kept_bytes", "removed")
+    own_key, own_cuts, own_cut = (spare(docs, name) for name in ("_key", "_cuts", "_cut"))
+    rows = docs.withColumn(own_key, F.xxhash64(F.coalesce(text_col, F.lit(""))))
+    texts = rows.where(F.octet_length(text_col) >= LENGTH).select(F.col(own_key).alias("key"), F.col(text_col).alias("text"))
+    cuts = find_repeats(texts, folder, together).withColumnsRenamed({"key": own_key, "cuts": own_cuts})
 
     @column_function("struct<kept_bytes: binary, removed: array<struct<start: int, end: int>>>")
     def cut(column: pa.Array, found: pa.Array) -> pa.Array:
@@ -256,8 +258,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", together: int = TOGE
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, kind)], ["kept_bytes", "removed"])
 
-    done = rows.join(cuts, "_key", "left").withColumn("_cut", cut(F.col(text_col), F.col("_cuts")))
-    return done.withColumns({"kept_bytes": F.col("_cut.kept_bytes"), "removed": F.col("_cut.removed")}).drop("_key", "_cuts", "_cut")
+    done = rows.join(cuts, own_key, "left").withColumn(own_cut, cut(F.col(text_col), F.col(own_cuts)))
+    found = {name: F.col(own_cut)[name] for name in ("kept_bytes", "removed")}
+    return done.withColumns(found).drop(own_key, own_cuts, own_cut)
 
 
 def remaining_text(text: Column, kept_bytes: Column, removed: Column) -> Column:

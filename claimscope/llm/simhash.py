@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.llm.text import column_function, ship_package, utf8_values
+from claimscope.llm.text import column_function, ship_package, spare, utf8_values
 from claimscope.operators.components import connected_components
 from claimscope.sources.tables import materialize, new_run_dir
 
@@ -153,7 +153,8 @@ def keep_first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = of_print.where(F.col("first_id").isNotNull()).groupBy("root").agg(
         F.min(F.struct(F.col("first_id").alias(id_col), "fingerprint")).alias("first")).select("first.*")
     chosen = rows.join(first, [id_col, "fingerprint"]).groupBy(id_col, "fingerprint").agg(F.min("version").alias("_version")).select(id_col, "_version")
-    copies = Window.partitionBy(id_col, "_version").orderBy("_version")
-    kept = docs.withColumn("_version", F.xxhash64(text_col)).join(chosen, [id_col, "_version"], "left_semi").withColumn(
-        "_copy", F.row_number().over(copies)).where("_copy = 1").select(docs.columns)
+    version, copy = spare(docs, "_version"), spare(docs, "_copy")
+    copies = Window.partitionBy(id_col, version).orderBy(version)
+    kept = docs.withColumn(version, F.xxhash64(text_col)).join(chosen.withColumnRenamed("_version", version), [id_col, version], "left_semi").withColumn(
+        copy, F.row_number().over(copies)).where(F.col(copy) == 1).select(docs.columns)
     return kept.union(docs.where(F.col(id_col).isNull()))

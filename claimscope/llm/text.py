@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Longer pieces of text are encoded each time instead of being remembered.
@@ -21,6 +21,14 @@ CACHE_ENTRIES = 120_000
 BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
+def spare(table: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``table`` has such a column."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def utf8_values(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each value, null as empty, one at a time."""
     for value in column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()):

@@ -111,12 +111,23 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def plain_text(part: Column) -> Column:
+    """A part of a URL with its percent-encoded characters decoded; as it is if they don't decode."""
+    return F.coalesce(F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))), part)
+
+
+def plain_host(host: Column) -> Column:
+    """The name that a browser would look up: without user, port and closing dots, decoded and lower-cased."""
+    name = F.regexp_replace(F.substring_index(host, "@", -1), ":[0-9]*$", "")
+    return F.rtrim(F.lower(plain_text(name)), F.lit("."))
+
+
 def judge_urls(pages: DataFrame, site_rules: Sequence[UrlRule], patterns: Sequence[UrlRule] = UNWANTED_SITES,
                url_col: str = "url", default: str = "allow") -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``pattern`` and ``verdict`` to each page, replacing columns of these names.
 
-    ``rule`` is the longest of ``site_rules`` that fits; without one, ``pattern`` is the longest that fits of
-    ``patterns``; without either the verdict is ``default``. On equal lengths the earlier wins. A null URL, or
+    ``rule`` is the longest of ``site_rules`` that fits host and path as they are written. Without one, ``pattern`` is the longest
+    of ``patterns`` that fits the canonical URL, so no user name, port or percent encoding hides a site; without either the verdict is ``default``. On equal lengths the earlier wins. A null URL, or
     one without ``://``, has an empty host and path and gets the default.
     """
     every = [*site_rules, *patterns]
@@ -124,14 +135,19 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[UrlRule], patterns: Sequen
     kinds = ranked(0, len(site_rules)), ranked(len(site_rules), len(every))
 
     @column_function(JUDGED)
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        urls = [b"." + h.encode() + bytes([BETWEEN]) + p.encode() for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
-        found = GlobAutomaton([glob_of(r.site) for r in every]).matches(urls)
+    def judge(hosts: pa.Array, paths: pa.Array, plain_hosts: pa.Array, plain_paths: pa.Array) -> pa.Array:
+        whole = lambda h, p: [b"." + a.encode() + bytes([BETWEEN]) + b.encode() for a, b in zip(h.to_pylist(), p.to_pylist())]
+        written, plain = whole(hosts, paths), whole(plain_hosts, plain_paths)
+        # Most URLs are canonical as they are written, and are matched once.
+        changed = [i for i, (a, b) in enumerate(zip(written, plain)) if a != b]
+        found = GlobAutomaton([glob_of(r.site) for r in every]).matches([*written, *(plain[i] for i in changed)])
+        canonical = found[: len(written)].copy()
+        canonical[changed] = found[len(written):]
         best = []
-        for kind in kinds:
-            column = np.full(len(urls), -1)
+        for kind, fits in zip(kinds, (found[: len(written)], canonical)):
+            column = np.full(len(written), -1)
             for i in reversed(kind):
-                column[found[:, i]] = i
+                column[fits[:, i]] = i
             best.append(pa.array(column, pa.int32(), mask=column < 0))
         return pa.StructArray.from_arrays(best, ["site_rule", "pattern"])
 
@@ -139,7 +155,7 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[UrlRule], patterns: Sequen
     verdicts = F.array(*(F.lit(r.verdict) for r in every))
     parts = pages.drop("path", "rule", "pattern", "verdict").withColumns(
         {"path": url_path(pages[url_col]), "host": url_host(pages[url_col])})
-    judged = parts.withColumn("_judged", judge("host", "path"))
+    judged = parts.withColumn("_judged", judge("host", "path", plain_host(F.col("host")), plain_text(F.col("path"))))
     chosen = F.coalesce("_judged.site_rule", "_judged.pattern")
     return judged.withColumns({
         "rule": F.get(names, F.col("_judged.site_rule")),

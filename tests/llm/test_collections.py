@@ -155,6 +155,8 @@ def test_url_rules(spark):
         "http://net": ("net", "", None, "allow"),
         "http://planet/": ("planet", "/", None, "allow"),
         "https://my-casino.example.org/en": ("my-casino.example.org", "/en", None, "block"),
+        "http://user@ads-x.com/": ("user@ads-x.com", "/", None, "block"), "http://my-bets:8080": ("my-bets:8080", "", None, "block"),
+        "http://c%61sino.com/a+b": ("c%61sino.com", "/a+b", None, "block"), "http://a%zz.com/%": ("a%zz.com", "/%", None, "allow"),
         "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow"),
         "x://" + "a" * 3000 + ".net/": ("a" * 3000 + ".net", "/", "net/", "block"),
     }
@@ -162,6 +164,7 @@ def test_url_rules(spark):
     pages = spark.createDataFrame([(u, "clashing") for u in cases], "url string, path string")
     for r in judge_urls(pages, rules).collect():
         assert (r.host, r.path, r.rule, r.verdict) == cases[r.url]
+    assert judge_urls(pages.limit(0), rules).count() == 0
 
 
 def test_toxicity_of_held_out_texts(spark):
