@@ -16,14 +16,16 @@ from claimscope.llm.packing import pack_documents
 from claimscope.llm.passages import remove_repeats, remaining_text
 from claimscope.llm.secret_scan import mask_secrets
 from claimscope.llm.simhash import keep_first_of_groups
+from claimscope.llm.text import spare
 from claimscope.sources.tables import materialize, new_run_dir
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and keep to the tokenizer bands of their language."""
-    measured = docs.withColumn("_measures", text_measures(spark, F.col("text"), tokenizer("piece_bpe_32k.model")))
-    good = ~base_failed(F.col("_measures")) & in_band(F.col("_measures"), F.col("lang"), PROSE_BANDS, OTHER_BAND)
-    return measured.where(good).drop("_measures")
+    measures = spare(docs, "_measures")
+    measured = docs.withColumn(measures, text_measures(spark, F.col("text"), tokenizer("piece_bpe_32k.model")))
+    good = ~base_failed(F.col(measures)) & in_band(F.col(measures), F.col("lang"), PROSE_BANDS, OTHER_BAND)
+    return measured.where(good).drop(measures)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
