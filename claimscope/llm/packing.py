@@ -30,7 +30,8 @@ NEW_WORD = re.compile(r" (?=\S)")
 WIDE_SPACE = re.compile(r" (?!\S)")
 #: The splitter's memory grows with each character of such a run; longer ones are encoded by themselves.
 WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-LONG_SPACE = re.compile(WHITE_SPACE + "{10000,}")
+LONG_RUN = 10_000
+LONG_SPACE = re.compile(f"{WHITE_SPACE}{{{LONG_RUN},}}")
 #: A piece is cut if it would leave more than this share of its slot empty.
 SLACK = 0.06
 #: Pieces put out at a time, each of up to a sequence's length.
@@ -52,6 +53,8 @@ class ByteBpe:
 
     def _ids(self, text: str) -> bytes:
         """A run of white space is one word, but for its last character if something follows."""
+        if len(text) < LONG_RUN:
+            return self._short_ids(text)
         ids, done = b"", 0
         for run in LONG_SPACE.finditer(text):
             last = run.end() - (run.end() < len(text))
