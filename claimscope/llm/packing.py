@@ -49,7 +49,13 @@ class ByteBpe:
         ranks = {bytes(of_symbol[c] for c in s): i for s, i in spec["model"]["vocab"].items() if s not in self.special}
         self.encoding = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
         self.unsplit = tiktoken.Encoding("runs", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        self.after_space = PieceCache(lambda piece: self._ids(" " + piece))
+        self.after_space = PieceCache(self._word_ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        """A word and the space before it, the usual case, without the tests that longer texts need."""
+        if len(word) < LONG_RUN and self.marks.isdisjoint(word):
+            return array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
+        return self._ids(" " + word)
 
     def _ids(self, text: str) -> bytes:
         """A run of white space is one word, but for its last character if something follows."""
