@@ -171,6 +171,21 @@ def exact_ocsvm_decision(x: np.ndarray, nu: float, gamma: float, iters: int = 30
     return f - rho
 
 
+def test_ocsvm_needs_few_passes_over_all_rows(spark, monkeypatch):
+    passes = []
+    evaluate = ocsvm._evaluate
+    monkeypatch.setattr(ocsvm, "_evaluate", lambda *args: passes.append(1) or evaluate(*args))
+    x = blobs(n=300, outliers=4, seed=11)
+    ocsvm.ocsvm_fit(model_frame(spark, x).select(ROW_ID, *SCALED), len(x))
+    assert 0 < len(passes) <= 5
+
+
+def test_kernel_values_in_blocks_equal_the_plain_ones():
+    x, landmarks = blobs(n=1200, outliers=0), blobs(n=20, outliers=2)
+    blocks = list(ocsvm.kernel_blocks(x, landmarks, 1.0 / 7))
+    assert len(blocks) > 1 and np.allclose(np.vstack(blocks), ocsvm.rbf(x, landmarks, 1.0 / 7), rtol=1e-9, atol=1e-12)
+
+
 def test_ocsvm_ranking_matches_exact_solution(spark):
     x = blobs(n=300, outliers=4, seed=11)
     frame = model_frame(spark, x)
