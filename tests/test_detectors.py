@@ -59,6 +59,13 @@ def test_vectorised_walk_matches_tree_by_tree_walk():
     assert fast == pytest.approx(slow)
 
 
+def test_tree_levels_end_below_the_deepest_leaf():
+    # One tree: a split whose right side is split once more.
+    forest = tuple(np.array([v]) for v in ([0, -1, 1, -1, -1], [0.5, 0, 2.0, 0, 0], [1, -1, 3, -1, -1], [2, -1, 4, -1, -1], [0, 1.0, 0, 2.0, 3.0]))
+    levels, leaf = isolation_forest.tree_levels(forest)
+    assert len(levels) == 2 and leaf.tolist() == [[1.0, 1.0, 2.0, 3.0]]
+
+
 def test_isolation_forest_ranks_planted_outliers_first_and_ignores_partitioning(spark):
     x = blobs()
     n = len(x)
