@@ -109,6 +109,13 @@ def test_ecod_ranges_cover_many_values(spark):
     assert [got[i] for i in range(0, n, 97)] == pytest.approx(list(total[::97]), abs=1e-9)
 
 
+def test_nearest_centres_in_parts_equal_brute_force():
+    x, centres = blobs(n=2000, outliers=5), blobs(n=300, outliers=3, seed=4)
+    labels, best = clustering._nearest(x, centres)
+    d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert (labels == d2.argmin(axis=1)).all() and np.allclose(best, d2.min(axis=1), atol=1e-9)
+
+
 def test_kmeans_reaches_a_fixed_point(spark):
     x = blobs(n=500, outliers=0)
     frame = model_frame(spark, x)
