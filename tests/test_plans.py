@@ -64,3 +64,19 @@ def test_ecod_plan_has_no_single_partition_step(spark, sf0001):
 
 def test_data_folder_comes_from_the_environment(sf0001):
     assert os.path.isdir(sf0001)
+
+
+def test_rows_are_not_shuffled_to_find_negative_claims(spark):
+    from claimscope.operators.cleaning import negative_claim_rows
+    from claimscope.operators.stats import release_persisted
+
+    rows = spark.range(100).selectExpr("cast(id AS string) AS CLM_ID", "cast(id - 1 AS string) AS CLM_PMT_AMT", "'' AS NCH_PRMRY_PYR_CLM_PD_AMT")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = negative_claim_rows(rows)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [r.CLM_ID for r in found.collect()] == ["0"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        release_persisted()
