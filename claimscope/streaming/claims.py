@@ -9,11 +9,10 @@ negative row anywhere in the log, so late arrivals count exactly as in the batch
 job; ``clean_table`` keeps it up to date without reading old log files again.
 Duplicate alerts are read from a log of arriving claims.
 
-Billing-velocity counts are maintained incrementally: a stateful operator
-keyed by claim id emits +1 per counted row and, when a negative row arrives,
--1 for every row the claim had counted; the counts are the sums of those
-changes. Rows without a claim id, however many, need no state: they are marked in
-the changes, and count nothing once a negative row without an id has arrived.
+Billing-velocity counts are maintained incrementally: every micro-batch writes
+how many rows it adds per claim, provider and day and, when a negative row
+arrives, takes back what the claim had counted. The counts are the sums of those
+changes.
 
 The quality profile is a plain running aggregate: Spark keeps the totals in
 the query's state store and every micro-batch writes the current row to its
@@ -31,8 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 from claimscope.functions import parse_number
 from claimscope.operators import features, quality
 from claimscope.operators.cleaning import all_physicians_blank, export_claims, fill_blank, keep_claim_columns
-from claimscope.operators.workers import ship_by_value
+from claimscope.operators.stats import keep_cached, release_persisted
 from claimscope.schema import AMOUNT_COLUMNS, EXPORT_COLUMNS, RAW_SCHEMA
+from claimscope.sources.named_tables import file_names
+from claimscope.sources.tables import path_exists
 from claimscope.streaming.clean_table import KEPT, NEGATIVE, without_claims
 
 DUP_KEYS = ["DESYNPUF_ID", "ICD9_DGNS_CD_1", "CLM_DRG_CD"]
@@ -87,79 +88,68 @@ def provider_daily_counts_table(spark: SparkSession, log_path: str) -> DataFrame
     return features.provider_daily_counts(clean_claims_table(spark, log_path))
 
 
-DELTA_SCHEMA = "PRVDR_NUM string, CLM_FROM_DT date, d_rows long, d_claims long, unnamed string"
-# What a change without a claim id is: a row that counts, or a negative one, which takes all of them back.
-ROW, ALL_BACK = "row", "all back"
-CLAIM_STATE_SCHEMA = "negative boolean, providers array<string>, days array<date>, counts array<bigint>"
+CHANGE_SCHEMA = "CLM_ID string, PRVDR_NUM string, CLM_FROM_DT date, d_rows long, _negative boolean"
 
 
-def _daily_deltas(key, batches, state):
-    """Changes in kept rows per (provider, day) of one claim id, until a negative row arrives.
+def written_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """One finished folder per micro-batch under ``root``, of those earlier than ``before`` if it is given. Attempts at a batch hold the same rows."""
+    found = []
+    for batch in file_names(spark, root):
+        if before is None or int(batch.removeprefix("batch-")) < before:
+            attempts = [f"{root}/{batch}/{name}" for name in file_names(spark, f"{root}/{batch}")]
+            found += [path for path in attempts if path_exists(spark, f"{path}/_SUCCESS")][:1]
+    return found
 
-    The claim's state remembers how many rows it has counted per provider and
-    day. When a negative row arrives, however late, what earlier triggers
-    counted is taken back, and the claim counts nothing more. Rows of the same
-    trigger were never counted, so they are not taken back.
+
+def count_changes(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What new ``events`` change in the counted rows per claim, provider and day, given the ``earlier`` changes.
+
+    A claim's rows count until a negative row of it arrives. Then a mark says that it is negative, what was counted is taken back,
+    and nothing of it counts any more. NULL claim ids are one claim here, as in the batch job.
     """
-    from collections import Counter
-
-    import pandas as pd
-
-    negative, before = False, {}
-    if state.exists:
-        negative, providers, days, counts = state.get
-        before = dict(zip(zip(providers, days), counts))
-    if negative:
-        for _ in batches:  # nothing counts any more
-            pass
-        return
-    new = Counter()
-    for pdf in batches:
-        negative = negative or bool(pdf[NEGATIVE].any())
-        if not negative:
-            new.update((p, d) for kept, p, d in zip(pdf[KEPT].tolist(), pdf["PRVDR_NUM"].tolist(), pdf["CLM_FROM_DT"].tolist())
-                       if kept and p is not None and d is not None and d == d)
-    changes = {place: -n for place, n in before.items()} if negative else dict(new)
-    total = Counter() if negative else Counter(before) + new
-    state.update((negative, [p for p, _ in total], [d for _, d in total], list(total.values())))
-    if changes:
-        yield pd.DataFrame([(p, d, n, n, None) for (p, d), n in changes.items()],
-                           columns=["PRVDR_NUM", "CLM_FROM_DT", "d_rows", "d_claims", "unnamed"])
+    place = ["CLM_ID", "PRVDR_NUM", "CLM_FROM_DT"]
+    marked = earlier.where(F.col(NEGATIVE)).select("CLM_ID")
+    negative = keep_cached(without_claims(events.where(F.col(NEGATIVE)).select("CLM_ID").distinct(), marked))
+    countable = events.where(F.col(KEPT) & F.col("PRVDR_NUM").isNotNull() & F.col("CLM_FROM_DT").isNotNull())
+    new = without_claims(countable, marked.union(negative)).groupBy(*place).agg(F.count("*").alias("d_rows"))
+    changes = new.withColumn(NEGATIVE, F.lit(False))
+    if negative.isEmpty():
+        return changes
+    ids = negative.select(F.col("CLM_ID").alias("_id"))
+    counted = earlier.where(~F.col(NEGATIVE)).join(ids, F.col("CLM_ID").eqNullSafe(F.col("_id")), "left_semi")
+    back = counted.groupBy(*place).agg((-F.sum("d_rows")).alias("d_rows")).withColumn(NEGATIVE, F.lit(False))
+    marks = negative.select("CLM_ID", F.lit(None).cast("string"), F.lit(None).cast("date"), F.lit(0).cast("long"), F.lit(True))
+    return changes.union(back).union(marks)
 
 
 def start_provider_daily_counts(raw_stream: DataFrame, delta_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintains billing-velocity counts incrementally as raw claims arrive.
 
-    Raw rows are cleaned row by row and grouped by claim id in a stateful
-    operator that emits count changes per (provider, day); the changes are
-    appended to a Parquet log exactly once. Late rows count in their own start
-    day, and no day is closed early.
+    Each micro-batch is cleaned row by row and writes its count changes to a folder of its own under ``delta_path``. A batch that is
+    repeated after a stop counts once. Late rows count in their own start day, and no day is closed early.
     """
     events = cleaning_events(raw_stream).select("CLM_ID", "PRVDR_NUM", "CLM_FROM_DT", NEGATIVE, KEPT)
-    # Only negative rows and rows that can be counted reach the stateful step.
-    events = events.where(
-        F.col(NEGATIVE) | (F.col(KEPT) & F.col("PRVDR_NUM").isNotNull() & F.col("CLM_FROM_DT").isNotNull())
-    )
-    named = events.where(F.col("CLM_ID").isNotNull()).groupBy("CLM_ID").applyInPandasWithState(
-        _daily_deltas, DELTA_SCHEMA, CLAIM_STATE_SCHEMA, "append", "NoTimeout"
-    )
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    unnamed = events.where(F.col("CLM_ID").isNull()).select(
-        "PRVDR_NUM", "CLM_FROM_DT", one.alias("d_rows"), none.alias("d_claims"), F.when(F.col(NEGATIVE), ALL_BACK).otherwise(ROW).alias("unnamed"))
-    deltas = named.union(unnamed)
-    writer = deltas.writeStream.format("parquet").option("path", delta_path).option("checkpointLocation", checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = written_batches(spark, delta_path, batch_id)
+        earlier = spark.read.schema(CHANGE_SCHEMA).parquet(*before) if before else spark.createDataFrame([], CHANGE_SCHEMA)
+        changes = count_changes(keep_cached(batch), earlier)
+        changes.write.parquet(f"{delta_path}/batch-{batch_id:012d}/{uuid.uuid4().hex}")
+        release_persisted()
+
+    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def provider_daily_counts_from_deltas(spark: SparkSession, delta_path: str) -> DataFrame:
     """The current counts: count changes added per (provider, day); days left with no rows drop out."""
-    deltas = spark.read.parquet(delta_path)
-    named = F.col("unnamed").isNull()
-    counted = deltas.where(named if not deltas.where(F.col("unnamed") == ALL_BACK).isEmpty() else named | (F.col("unnamed") == ROW))
+    written = written_batches(spark, delta_path)
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(*written) if written else spark.createDataFrame([], CHANGE_SCHEMA)
     return (
-        counted.groupBy("PRVDR_NUM", "CLM_FROM_DT")
-        .agg(F.sum("d_rows").alias("rows"), F.sum("d_claims").alias("claim_ct"))
+        changes.where(~F.col(NEGATIVE)).groupBy("PRVDR_NUM", "CLM_FROM_DT")
+        .agg(F.sum("d_rows").alias("rows"), F.sum(F.when(F.col("CLM_ID").isNotNull(), F.col("d_rows")).otherwise(0)).alias("claim_ct"))
         .where(F.col("rows") > 0)
         .select("PRVDR_NUM", "CLM_FROM_DT", F.col("claim_ct").cast("long").alias("claim_ct"))
     )
@@ -213,6 +203,3 @@ def latest_profile(spark: SparkSession, out_root: str) -> DataFrame:
     if best is None:
         return spark.createDataFrame([], ", ".join(f"{c} bigint" for c in quality.PROFILE_COLUMNS))
     return spark.read.parquet(best).select(*quality.PROFILE_COLUMNS)
-
-
-ship_by_value(__name__)
