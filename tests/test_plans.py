@@ -38,6 +38,13 @@ def test_features_read_the_claims_once_beyond_the_broadcast_bound(spark, sf0001)
     assert rounded(shuffled).exceptAll(rounded(wide)).isEmpty()
 
 
+def test_features_shuffle_no_column_that_they_do_not_keep(spark, sf0001):
+    claims = read_table(spark, sf0001, "synthetic_claims")
+    text = plan_text(features.claim_features(claims, max_broadcast_rows=0))
+    rows = text[: text.index("InMemoryRelation")]  # the part above the lookup tables
+    assert "CLM_ID" in rows and "OT_PHYSN_NPI" not in text and "ICD9_PRCDR_CD_1" not in text
+
+
 def rounded(df):
     """Means summed in another order differ in their last digits."""
     return df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
