@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimscope.operators import clustering, ecod, isolation_forest, ocsvm
 from claimscope.operators.model_inputs import FIT, INPUTS, ROW_ID, SCALED
@@ -59,6 +60,24 @@ def test_vectorised_walk_matches_tree_by_tree_walk():
     assert fast == pytest.approx(slow)
 
 
+def test_scoring_hands_only_the_model_inputs_to_python(spark):
+    x = blobs(n=600, outliers=20)
+    frame = model_frame(spark, x).withColumn("note", F.lit("kept"))
+    forest, psi = isolation_forest.grown_forest(frame, len(x), n_trees=5)
+    assert (forest[0] < 0).sum(axis=1).max() > 64  # more leaves than one set holds
+    scored = isolation_forest.score_forest(frame, forest, psi)
+    assert "MapInArrow" not in scored._jdf.queryExecution().executedPlan().toString()
+    levels, leaf = isolation_forest.tree_levels(forest)
+    expected = {}
+    for i, row in enumerate(x):
+        node = np.zeros(5, dtype=int)
+        for feature, threshold in levels:
+            node = 2 * node + (row[feature[np.arange(5), node]] > threshold[np.arange(5), node])
+        expected[i] = 2.0 ** (-leaf[np.arange(5), node].mean() / isolation_forest.average_path_length(psi))
+    found = {r[ROW_ID]: r["_iforest_raw"] for r in scored.where("note = 'kept'").collect()}
+    assert found == pytest.approx(expected)
+
+
 def test_tree_levels_end_below_the_deepest_leaf():
     # One tree: a split whose right side is split once more.
     forest = tuple(np.array([v]) for v in ([0, -1, 1, -1, -1], [0.5, 0, 2.0, 0, 0], [1, -1, 3, -1, -1], [2, -1, 4, -1, -1], [0, 1.0, 0, 2.0, 3.0]))
@@ -194,6 +213,16 @@ def test_ocsvm_needs_few_passes_over_all_rows(spark, monkeypatch):
     assert 0 < len(passes) <= 5
 
 
+def test_ocsvm_needs_few_passes_when_the_start_saw_a_part_of_the_rows(spark, monkeypatch):
+    passes = []
+    evaluate = ocsvm._evaluate
+    monkeypatch.setattr(ocsvm, "_evaluate", lambda *args: passes.append(1) or evaluate(*args))
+    monkeypatch.setattr(ocsvm, "FIRST_ROWS", 3000)
+    x = np.random.default_rng(3).gamma(2.0, size=(30_000, 7))
+    ocsvm.ocsvm_fit(model_frame(spark, x).select(ROW_ID, *SCALED), len(x))
+    assert 0 < len(passes) <= 7
+
+
 def test_kernel_values_in_blocks_equal_the_plain_ones():
     x, landmarks = blobs(n=1200, outliers=0), blobs(n=20, outliers=2)
     blocks = list(ocsvm.kernel_blocks(x, landmarks, 1.0 / 7))
@@ -222,6 +251,7 @@ def test_scoring_resumes_from_written_stages(spark, sf0001, tmp_path):
     claim_features(read_table(spark, sf0001, "synthetic_claims")).write.parquet(feats)
     out = str(tmp_path / "scored")
     (tmp_path / "scored" / "model_inputs").mkdir(parents=True)  # a stage left half-written by a stopped run
+    (tmp_path / "scored" / "raw_scores").mkdir()
     first = {r["CLM_ID"]: r["model_agreement_count"] for r in score_feature_table(spark, feats, out).collect()}
     again = {r["CLM_ID"]: r["model_agreement_count"] for r in score_feature_table(spark, feats, out).collect()}
     assert first == again and len(first) > 0
