@@ -45,6 +45,29 @@ def test_features_shuffle_no_column_that_they_do_not_keep(spark, sf0001):
     assert "CLM_ID" in rows and "OT_PHYSN_NPI" not in text and "ICD9_PRCDR_CD_1" not in text
 
 
+def test_claims_alone_in_their_group_need_no_lookup(spark):
+    """Made-up claims of one physician pair: two share a provider's day, two are duplicates, forty are alone in every group."""
+    from claimscope.operators.stats import release_persisted
+
+    rows = [(f"{i}", f"patient {i}", f"provider {i}", f"2010-01-{i % 28 + 1:02d}") for i in range(40)]
+    rows += [("a", "p", "busy", "2010-02-01"), ("b", "q", "busy", "2010-02-01"), ("c", "twice", "x", "2010-03-01"), ("d", "twice", "y", "2010-03-06")]
+    rows += [(None, "r", "no id", "2010-04-01"), ("e", "s", None, "2010-04-01"), ("f", "t", "no day", None)]
+    claims = spark.createDataFrame(rows, "CLM_ID string, DESYNPUF_ID string, PRVDR_NUM string, day string").selectExpr(
+        "*", "cast(day AS date) AS CLM_FROM_DT", "'1' AS AT_PHYSN_NPI", "'2' AS OP_PHYSN_NPI", "'100' AS CLM_DRG_CD", "'4019' AS ICD9_DGNS_CD_1",
+        "1000D AS CLM_PMT_AMT", "2D AS CLM_UTLZTN_DAY_CNT")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = features.claim_features(claims, max_broadcast_rows=5)
+        assert "SortMergeJoin" not in plan_text(found)
+        got = {r.DESYNPUF_ID + (r.CLM_ID or ""): (r.provider_daily_claim_ct, r.patient_dx_drg_dup_ct) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        release_persisted()
+    others = {"pa": (2, 0), "qb": (2, 0), "twicec": (1, 1), "twiced": (1, 1), "r": (0, 0), "se": (None, 0), "tf": (None, 0)}
+    assert got == {f"patient {i}{i}": (1, 0) for i in range(40)} | others
+
+
 def rounded(df):
     """Means summed in another order differ in their last digits."""
     return df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
