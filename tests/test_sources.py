@@ -82,3 +82,12 @@ def test_small_table_scan_is_spread(spark, sf0001):
     df = tables.read_table(spark, sf0001, "synthetic_claims")
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert tables.read_table(spark, sf0001, "synthetic_claims", spread=False).count() == df.count()
+
+
+def test_stages_are_smaller_than_with_the_default_codec(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("sha2(cast(id % 7000 AS string), 256) AS text", "id").coalesce(1)
+    written = tables.materialize(rows, str(tmp_path / "stage"))
+    rows.write.option("compression", "snappy").parquet(str(tmp_path / "plain"))
+    size = {name: sum(f.stat().st_size for f in (tmp_path / name).glob("*.parquet")) for name in ("stage", "plain")}
+    assert size["stage"] < 0.8 * size["plain"]
+    assert written.exceptAll(rows).isEmpty() and written.count() == 20_000
