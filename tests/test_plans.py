@@ -45,6 +45,29 @@ def test_features_shuffle_no_column_that_they_do_not_keep(spark, sf0001):
     assert "CLM_ID" in rows and "OT_PHYSN_NPI" not in text and "ICD9_PRCDR_CD_1" not in text
 
 
+def test_no_shuffle_moves_the_scores_that_follow_from_a_row_and_its_drg(spark, sf0001):
+    claims = read_table(spark, sf0001, "synthetic_claims")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(features.claim_features(claims, max_broadcast_rows=0))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = text[text.index("SortMergeJoin"):]
+    for score in ("payment_zscore_in_drg", "los_zscore_in_drg", "payment_per_los"):
+        assert score in text and score not in shuffled
+
+
+def test_a_missing_drg_is_not_the_group_that_reads_unknown(spark):
+    """Made-up claims: three of the group 'Unknown', one without a DRG."""
+    claims = spark.createDataFrame([("a", "Unknown", 1.0), ("b", "Unknown", 2.0), ("c", "Unknown", 3.0), ("d", None, 9.0)], "CLM_ID string, CLM_DRG_CD string, CLM_PMT_AMT double").selectExpr(
+        "*", "CLM_ID AS DESYNPUF_ID", "'p' AS PRVDR_NUM", "DATE'2010-01-01' AS CLM_FROM_DT", "'1' AS AT_PHYSN_NPI", "'2' AS OP_PHYSN_NPI",
+        "'4019' AS ICD9_DGNS_CD_1", "2D AS CLM_UTLZTN_DAY_CNT")
+    for bound in (0, 100):
+        found = {r.CLM_ID: (r.CLM_DRG_CD, r.payment_zscore_in_drg) for r in features.claim_features(claims, max_broadcast_rows=bound).collect()}
+        assert found == {"a": ("Unknown", -1.0), "b": ("Unknown", 0.0), "c": ("Unknown", 1.0), "d": ("Unknown", 0.0)}
+
+
 def test_claims_alone_in_their_group_need_no_lookup(spark):
     """Made-up claims of one physician pair: two share a provider's day, two are duplicates, forty are alone in every group."""
     from claimscope.operators.stats import release_persisted
