@@ -75,10 +75,7 @@ def add_flag(df: DataFrame, model: str) -> DataFrame:
 
 
 def fit_kmeans(inputs: DataFrame):
-    fit = clustering.fit_rows(inputs)
-    centres, sizes, cost = clustering.kmeans_fit(fit)
-    fit.unpersist()
-    return centres, sizes, cost
+    return clustering.kmeans_fit(clustering.fit_rows(inputs))
 
 
 def add_cblof(inputs: DataFrame, n_fit: int, kmeans=None) -> DataFrame:
@@ -124,7 +121,6 @@ def kmeans_clusters(inputs: DataFrame, k: int = clustering.N_CLUSTERS, n_init: i
     """Appends ``cluster`` and ``center`` for the fit rows: best of ``n_init`` k-means starts on the scaled inputs."""
     fit = clustering.fit_rows(inputs)
     centres, _, _ = clustering.kmeans_fit(fit, k=k, n_starts=n_init, seed=seed)
-    fit.unpersist()
     idx, _ = clustering.nearest_centre(centres)
     arrays = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
     return inputs.withColumn("cluster", F.when(F.col(FIT), idx)).withColumn(
@@ -140,10 +136,8 @@ def cblof(inputs: DataFrame, k: int = clustering.N_CLUSTERS, centers=None) -> Da
         centres, sizes = centers
         kmeans = (centres, sizes, None)
     elif n:
-        fit = clustering.fit_rows(inputs)
-        kmeans = clustering.kmeans_fit(fit, k=k)
-        fit.unpersist()
-    return add_cblof(inputs, n, kmeans)
+        kmeans = clustering.kmeans_fit(clustering.fit_rows(inputs), k=k)
+        return add_cblof(inputs, n, kmeans)
 
 
 def ocsvm(inputs: DataFrame, nu: float = ocsvm_op.NU, gamma: float | None = None) -> DataFrame:

@@ -105,6 +105,14 @@ def test_a_stopped_run_goes_on_without_fitting_again(spark, tmp_path, monkeypatc
         detection.score_feature_table(spark, str(tmp_path / "others"), out)
 
 
+def test_the_fits_on_scaled_inputs_share_their_cached_rows(spark, tmp_path, monkeypatch):
+    made = []
+    for module in (clustering, ocsvm):
+        monkeypatch.setattr(module, "row_blocks", lambda *a, real=module.row_blocks: made.append(1) or real(*a))
+    detection.train_detectors(features(spark, str(tmp_path / "features"), 200, 7), Run(spark, "shared", folder=str(tmp_path / "run")))
+    assert len(made) == 1
+
+
 def test_a_job_continues_only_its_own_unfinished_run(spark):
     first = Run.restarted(spark, "restart-test", table=["a", 1])
     first.stage("numbers", lambda: spark.range(3))
