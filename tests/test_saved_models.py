@@ -105,6 +105,20 @@ def test_a_stopped_run_goes_on_without_fitting_again(spark, tmp_path, monkeypatc
         detection.score_feature_table(spark, str(tmp_path / "others"), out)
 
 
+def test_rows_are_written_once_if_a_job_names_its_columns(spark, tmp_path):
+    claims = features(spark, str(tmp_path / "features"), 300, 6)
+    whole = detection.score_claims(claims, Run(spark, "whole", folder=str(tmp_path / "whole")))
+    run = Run(spark, "kept", folder=str(tmp_path / "kept"))
+    kept = detection.score_claims(claims, run, ["CLM_ID"])
+    assert kept.columns == ["CLM_ID", *detection.SCORE_COLUMNS, "model_agreement_count"]
+    assert spark.read.parquet(run.path("raw_scores")).columns == ["CLM_ID", *detector_models.RAW_SCORES]
+    assert (tmp_path / "whole" / "scored_claims").exists() and not (tmp_path / "kept" / "scored_claims").exists()
+    expected, numbers = by_claim(whole), lambda row: [-1e9 if row[c] is None else row[c] for c in detection.SCORE_COLUMNS]
+    for claim, row in by_claim(kept).items():
+        assert numbers(row) == pytest.approx(numbers(expected[claim]), rel=1e-6, abs=1e-6)
+    assert len(expected) == kept.count() == 300
+
+
 def test_the_fits_on_scaled_inputs_share_their_cached_rows(spark, tmp_path, monkeypatch):
     made = []
     for module in (clustering, ocsvm):
